@@ -1,0 +1,39 @@
+"""Reference SQL of the models and reports, for testing them against DuckDB.
+
+Each report has a ``sql/<name>.sql`` file whose first line names the shared
+CTE pieces it needs (``-- needs: deputy_history models``) and whose text holds
+``{needs}`` where those CTEs go. The SQL reads the landed tables as views named
+``roster_batches``, ``claim_batches``, ``deputy_history`` and ``api_responses``.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+PIECES = ("deputy_history", "claim_history", "models")
+
+
+def _read(name: str) -> str:
+    return (SQL_DIR / f"{name}.sql").read_text()
+
+
+def _strip_comments(text: str) -> str:
+    return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
+
+
+def available() -> list[str]:
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in PIECES)
+
+
+def reference_sql(name: str) -> str:
+    text = _read(name)
+    first = text.splitlines()[0] if text else ""
+    needs: list[str] = []
+    if first.startswith("-- needs:"):
+        needs = first.split(":", 1)[1].split()
+    body = _strip_comments(text)
+    if "{needs}" in body:
+        ctes = ",\n".join(_strip_comments(_read(n)).strip() for n in needs)
+        body = body.replace("{needs}", ctes)
+    return body.strip()
