@@ -26,14 +26,39 @@ def available() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in PIECES)
 
 
+def _as_of_ctes(moment: str) -> str:
+    """Both histories cut back to how they stood at ``moment``."""
+    ts = f"TIMESTAMPTZ '{moment}'"
+    return ",\n".join(
+        f"{name}_as_of AS (\n"
+        f"    SELECT * REPLACE (CASE WHEN valid_to <= {ts} THEN valid_to END AS valid_to)\n"
+        f"    FROM {name} WHERE valid_from <= {ts}\n)"
+        for name in ("dep_history", "claim_history")
+    )
+
+
 def reference_sql(name: str) -> str:
+    """The reference SQL of ``name`` with its shared CTEs filled in.
+
+    A ``-- as_of: <timestamp>`` header line makes the models read both
+    histories as they stood at that moment.
+    """
     text = _read(name)
-    first = text.splitlines()[0] if text else ""
-    needs: list[str] = []
-    if first.startswith("-- needs:"):
-        needs = first.split(":", 1)[1].split()
+    header = dict(
+        line[3:].split(":", 1) for line in text.splitlines() if line.startswith("-- ") and ":" in line[:20]
+    )
+    needs = header.get("needs", "").split()
+    as_of = header.get("as_of", "").strip()
     body = _strip_comments(text)
     if "{needs}" in body:
-        ctes = ",\n".join(_strip_comments(_read(n)).strip() for n in needs)
-        body = body.replace("{needs}", ctes)
+        pieces = []
+        for n in needs:
+            piece = _strip_comments(_read(n)).strip()
+            if as_of and n == "models":
+                pieces.append(_as_of_ctes(as_of))
+                piece = piece.replace("FROM dep_history)", "FROM dep_history_as_of)").replace(
+                    "FROM claim_history)", "FROM claim_history_as_of)"
+                )
+            pieces.append(piece)
+        body = body.replace("{needs}", ",\n".join(pieces))
     return body.strip()

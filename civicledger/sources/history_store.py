@@ -28,6 +28,8 @@ _MANIFEST_SCHEMA = T.StructType(
 
 
 class HistoryStore:
+    """Generations of one table under ``root``, published through a manifest."""
+
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -46,14 +48,20 @@ class HistoryStore:
         except AnalysisException:
             return None
 
-    def latest_generation(self) -> str | None:
-        """Name of the newest published generation (a single scalar)."""
+    def latest_generation(self, before: str | None = None) -> str | None:
+        """Name of the newest published generation, or the newest one below ``before``."""
         m = self.manifest()
         if m is None:
             return None
+        if before is not None:
+            m = m.where(F.col("generation") < before)
         row = m.agg(F.max("generation").alias("g")).first()
         return None if row is None else row["g"]
 
+    def has_generation(self, generation: str) -> bool:
+        m = self.manifest()
+        return m is not None and not m.where(F.col("generation") == generation).isEmpty()
+
     def read(self, generation: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.generation_path(generation))
 
