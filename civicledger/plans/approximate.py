@@ -120,9 +120,11 @@ def deputy_spending_clusters(
     shares = per_type.withColumn("share", F.col("amount").cast("double") / total.cast("double"))
     wide = shares.groupBy("deputy_id").pivot("expense_type").agg(F.first("share")).na.fill(0.0)
     features = [c for c in wide.columns if c != "deputy_id"]
-    assembled = VectorAssembler(inputCols=features, outputCol="features").transform(wide)
-    model = KMeans(k=profiles, seed=seed, featuresCol="features", predictionCol="profile").fit(assembled)
-    labelled = model.transform(assembled).select("deputy_id", "profile")
+    # One row per deputy: k-means passes over it once per iteration, so it is
+    # kept in executor storage while the model is fitted and applied.
+    assembled = VectorAssembler(inputCols=features, outputCol="features").transform(wide).persist()
+    kmeans = KMeans(k=profiles, seed=seed, maxIter=10, featuresCol="features", predictionCol="profile")
+    labelled = kmeans.fit(assembled).transform(assembled).select("deputy_id", "profile")
     top = shares.withColumn(
         "_r",
         F.row_number().over(

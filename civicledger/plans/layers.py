@@ -19,8 +19,7 @@ from civicledger.operators.quality import key_checks
 from civicledger.plans import gold, serving, snapshots
 from civicledger.plans.warehouse import Warehouse
 from civicledger.session import use_utc
-from civicledger.sources import catalog, tables
-from civicledger.sources.history_store import HistoryStore
+from civicledger.sources import catalog
 
 DEFAULT_ENV = "dev"
 # The moment the point-in-time reports look back to.
@@ -128,24 +127,6 @@ class KeyCheckFailed(RuntimeError):
     pass
 
 
-def _advance(store: HistoryStore, initial: DataFrame | None, batches: DataFrame, fold) -> DataFrame:
-    """Bring a stored history up to the last landed date.
-
-    Starts from the newest stored generation, or from ``initial`` when the
-    store is empty, and folds in only the batches landed after it. When the
-    store is already current, its generation is returned unchanged.
-    """
-    last_date = batches.select(F.max(snapshots.batch_date(batches))).first()[0]
-    generation = store.latest_generation()
-    if generation is not None and last_date is not None and generation >= last_date:
-        return store.read(generation)
-    state = store.read(generation) if generation is not None else initial
-    if state is not None:
-        last = state.select(F.coalesce(scd2.last_applied(state), scd2.epoch_start())).scalar()
-        batches = snapshots.with_run_ts(batches).where(F.col(scd2.RUN_TS) > last).drop(scd2.RUN_TS)
-    return store.publish(fold(state, batches), last_date)
-
-
 def nightly_build(spark: SparkSession, root: str, env: str = DEFAULT_ENV) -> DataFrame:
     """The daily transformation, end to end.
 
@@ -160,21 +141,9 @@ def nightly_build(spark: SparkSession, root: str, env: str = DEFAULT_ENV) -> Dat
     the same tables.
     """
     use_utc(spark)
-    deputies = _advance(
-        snapshots.deputy_store(spark, root),
-        tables.deputy_history(spark, root),
-        tables.roster_batches(spark, root),
-        snapshots.fold_deputy_history,
-    )
-    claims = _advance(
-        snapshots.claim_store(spark, root),
-        None,
-        tables.claim_batches(spark, root),
-        snapshots.fold_claim_history,
-    )
-    w = Warehouse(spark, root)
-    w.deputy_history = deputies
-    w.claim_history = claims
+    w = Warehouse(spark, root, stored=True)
+    w.deputy_history = snapshots.stored_deputy_history(spark, root)
+    w.claim_history = snapshots.stored_claim_history(spark, root)
     failures = quality_checks(w)
     if not failures.isEmpty():
         sample = [r.asDict() for r in failures.limit(5).collect()]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from civicledger.functions import amount_text, safe_bigint, surrogate_key, timestamp_text
 from civicledger.operators import scd2
@@ -60,6 +61,43 @@ FCT_EXPENSES = [
 ]
 
 
+def _schema(fields: list[tuple[str, T.DataType]]) -> T.StructType:
+    return T.StructType([T.StructField(n, t) for n, t in fields])
+
+
+DIM_SCHEMA = _schema(
+    [
+        ("id", T.LongType()),
+        ("full_name", T.StringType()),
+        ("party_initials", T.StringType()),
+        ("state_initials", T.StringType()),
+        ("api_url", T.StringType()),
+        ("photo_url", T.StringType()),
+        ("processed_at", T.TimestampType()),
+        ("modified_at", T.TimestampType()),
+    ]
+)
+
+FCT_SCHEMA = _schema(
+    [
+        ("expense_key", T.StringType()),
+        ("id", T.StringType()),
+        ("deputy_id", T.LongType()),
+        ("year", T.LongType()),
+        ("month", T.LongType()),
+        ("expense_type", T.StringType()),
+        ("expense_date", T.TimestampNTZType()),
+        ("document_number", T.StringType()),
+        ("gross_amount", T.DecimalType(18, 2)),
+        ("supplier_name", T.StringType()),
+        ("supplier_tax_id", T.StringType()),
+        ("document_url", T.StringType()),
+        ("processed_at", T.TimestampType()),
+        ("modified_at", T.TimestampType()),
+    ]
+)
+
+
 def stg_deputies(history: DataFrame) -> DataFrame:
     """Current deputies: the open version per text id, renamed, with audit times."""
     current = scd2.with_audit_columns(history, "id")

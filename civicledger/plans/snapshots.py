@@ -50,12 +50,12 @@ def deputy_daily_source(roster: DataFrame) -> DataFrame:
     """One roster row per (id, ingestion date) with its ``_run_ts``.
 
     Hash-partitioning on the id once serves both the per-date dedup window and
-    the history window, so the whole build shuffles the roster once.
+    the history window, and ordering the dedup by run time first leaves the
+    rows sorted as the history window needs: one shuffle and one sort.
     """
     others = [c for c in ROSTER_COLUMNS if c not in ("id", *schemas.DATE_PARTS)]
-    keyed = roster.where(F.col("id").isNotNull()).repartition("id")
-    daily = first_per_key(keyed, ["id", *schemas.DATE_PARTS], ascending_nulls_last(others))
-    return with_run_ts(daily)
+    keyed = with_run_ts(roster.where(F.col("id").isNotNull())).repartition("id")
+    return first_per_key(keyed, ["id", scd2.RUN_TS], ascending_nulls_last(others))
 
 
 def claim_daily_source(claims: DataFrame) -> DataFrame:
@@ -65,9 +65,8 @@ def claim_daily_source(claims: DataFrame) -> DataFrame:
     supplier that carries a large share of the rows evenly over the tasks.
     """
     others = [c for c in CLAIM_COLUMNS if c not in (*schemas.CLAIM_KEY_FIELDS, *schemas.DATE_PARTS)]
-    keyed = claims.withColumn("id", claim_id()).repartition("id")
-    daily = first_per_key(keyed, ["id", *schemas.DATE_PARTS], ascending_nulls_last(others))
-    return with_run_ts(daily)
+    keyed = with_run_ts(claims.withColumn("id", claim_id())).repartition("id")
+    return first_per_key(keyed, ["id", scd2.RUN_TS], ascending_nulls_last(others))
 
 
 def build_deputy_history(roster: DataFrame) -> DataFrame:
@@ -83,10 +82,12 @@ def resume_deputy_history(history: DataFrame, roster: DataFrame) -> DataFrame:
     Only dates later than every ``valid_from`` and ``valid_to`` of the history
     are applied, so applying the same batches twice gives the same history.
     """
-    last = history.select(F.coalesce(scd2.last_applied(history), scd2.epoch_start())).scalar()
-    later = with_run_ts(roster).where(F.col(scd2.RUN_TS) > last).drop(scd2.RUN_TS)
     return scd2.fold(
-        history, deputy_daily_source(later), "id", schemas.DEPUTY_TRACKED, ROSTER_COLUMNS
+        history,
+        deputy_daily_source(later_than(roster, history)),
+        "id",
+        schemas.DEPUTY_TRACKED,
+        ROSTER_COLUMNS,
     )
 
 
@@ -115,8 +116,39 @@ def fold_deputy_history(history: DataFrame | None, roster: DataFrame) -> DataFra
     )
 
 
-def _last_date(df: DataFrame) -> str:
-    return df.select(F.max(batch_date(df)).alias("d")).first()["d"]
+def last_date(batches: DataFrame) -> str | None:
+    """The newest ingestion date of landed batches (reads the date columns only)."""
+    return batches.select(F.max(batch_date(batches))).first()[0]
+
+
+def later_than(batches: DataFrame, history: DataFrame) -> DataFrame:
+    """Batches of dates after every ``valid_from`` and ``valid_to`` of ``history``."""
+    last = history.select(F.coalesce(scd2.last_applied(history), scd2.epoch_start())).scalar()
+    return with_run_ts(batches).where(F.col(scd2.RUN_TS) > last).drop(scd2.RUN_TS)
+
+
+def current_history(
+    store: HistoryStore,
+    initial: DataFrame | None,
+    batches: DataFrame,
+    fold,
+) -> DataFrame:
+    """The stored history brought up to the last landed date.
+
+    Starts from the newest stored generation, or from ``initial`` when the
+    store is empty, and folds in only the batches landed after it, publishing
+    the result as a generation named by the last date. When the store is
+    already current its generation is read back unchanged.
+    """
+    newest = last_date(batches)
+    if newest is None:
+        return fold(initial, batches)
+    generation = store.latest_generation()
+    if generation is not None and generation >= newest:
+        return store.read(generation)
+    state = store.read(generation) if generation is not None else initial
+    todo = batches if state is None else later_than(batches, state)
+    return store.publish(fold(state, todo), newest)
 
 
 def deputy_store(spark: SparkSession, root: str, name: str = "deputy_history") -> HistoryStore:
@@ -127,25 +159,41 @@ def claim_store(spark: SparkSession, root: str, name: str = "claim_history") ->
     return HistoryStore(spark, dataset_folder(spark, root, name), schemas.CLAIM_HISTORY)
 
 
+def stored_deputy_history(spark: SparkSession, root: str) -> DataFrame:
+    """The stored deputy history continued with every roster batch landed since."""
+    return current_history(
+        deputy_store(spark, root),
+        tables.deputy_history(spark, root),
+        tables.roster_batches(spark, root),
+        fold_deputy_history,
+    )
+
+
+def stored_claim_history(spark: SparkSession, root: str) -> DataFrame:
+    """The claims history over every landed claims batch, stored per last date."""
+    return current_history(
+        claim_store(spark, root), None, tables.claim_batches(spark, root), fold_claim_history
+    )
+
+
 def snapshot_deputies(spark: SparkSession, root: str) -> DataFrame:
     """Build the deputy history from every landed roster batch and store it."""
     use_utc(spark)
-    roster = tables.roster_batches(spark, root)
-    history = build_deputy_history(roster)
-    return deputy_store(spark, root, "deputy_history_rebuilt").publish(history, _last_date(roster))
+    return current_history(
+        deputy_store(spark, root, "deputy_history_rebuilt"),
+        None,
+        tables.roster_batches(spark, root),
+        fold_deputy_history,
+    )
 
 
 def snapshot_deputies_resume(spark: SparkSession, root: str) -> DataFrame:
     """Continue the stored deputy history with the roster batches landed since."""
     use_utc(spark)
-    roster = tables.roster_batches(spark, root)
-    history = resume_deputy_history(tables.deputy_history(spark, root), roster)
-    return deputy_store(spark, root).publish(history, _last_date(roster))
+    return stored_deputy_history(spark, root)
 
 
 def snapshot_expenses(spark: SparkSession, root: str) -> DataFrame:
     """Build the claims history from every landed claims batch and store it."""
     use_utc(spark)
-    claims = tables.claim_batches(spark, root)
-    history = build_claim_history(claims)
-    return claim_store(spark, root).publish(history, _last_date(claims))
+    return stored_claim_history(spark, root)

@@ -1,10 +1,15 @@
 """The model chain over one folder of landed tables.
 
-``Warehouse`` wires the histories, staging, silver and gold models together
-as lazy DataFrames, so each report composes the models it needs and Catalyst
-prunes every column and window it does not read. The deputy history is the
-stored ``deputy_history`` continued with the roster batches landed since; the
-claims history is rebuilt from every landed claims batch.
+``Warehouse`` wires the histories, staging, silver and gold models together.
+By default the two histories and the silver tables are *stored*: computed
+once per last landed date, published under the shared folder, and read back
+by every later report over the same folder, so a report scans the compact
+fact table instead of re-deriving the history from every raw batch. With
+``stored=False`` everything stays a lazy plan over the raw batches.
+
+The deputy history is the stored ``deputy_history`` continued with the
+roster batches landed since; the claims history covers every landed claims
+batch.
 
 Given ``as_of``, both histories are cut back to how they stood at that moment
 and every model is computed from the versions valid then.
@@ -20,16 +25,28 @@ from pyspark.sql import functions as F
 
 from civicledger.operators import scd2
 from civicledger.plans import gold, models, snapshots
-from civicledger.session import use_utc
+from civicledger.session import dataset_folder, use_utc
 from civicledger.sources import tables
+from civicledger.sources.history_store import HistoryStore
+from civicledger.sources.tables import read_table
+
+FCT_STORE = "fct_expenses"
+DIM_STORE = "dim_deputies"
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str, as_of: dt.datetime | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        as_of: dt.datetime | None = None,
+        stored: bool = True,
+    ):
         use_utc(spark)
         self.spark = spark
         self.root = root
         self.as_of = as_of
+        self.stored = stored
 
     def _at(self, history: DataFrame) -> DataFrame:
         if self.as_of is None:
@@ -46,11 +63,15 @@ class Warehouse:
 
     @cached_property
     def deputy_history(self) -> DataFrame:
-        stored = tables.deputy_history(self.spark, self.root)
+        if self.stored:
+            return self._at(snapshots.stored_deputy_history(self.spark, self.root))
+        stored = read_table(self.spark, self.root, "deputy_history")
         return self._at(snapshots.resume_deputy_history(stored, self.roster_batches))
 
     @cached_property
     def claim_history(self) -> DataFrame:
+        if self.stored:
+            return self._at(snapshots.stored_claim_history(self.spark, self.root))
         return self._at(snapshots.build_claim_history(self.claim_batches))
 
     @cached_property
@@ -61,13 +82,35 @@ class Warehouse:
     def stg_expenses(self) -> DataFrame:
         return models.stg_expenses(self.claim_history)
 
+    def _silver(self, name: str, schema, batches: DataFrame, compute) -> DataFrame:
+        """A silver table stored per last landed date of the batches it derives from."""
+        if not self.stored or self.as_of is not None:
+            return compute()
+        generation = snapshots.last_date(batches)
+        if generation is None:
+            return compute()
+        store = HistoryStore(self.spark, dataset_folder(self.spark, self.root, name), schema)
+        if store.has_generation(generation):
+            return store.read(generation)
+        return store.publish(compute(), generation)
+
     @cached_property
     def dim_deputies(self) -> DataFrame:
-        return models.dim_deputies(self.stg_deputies)
+        return self._silver(
+            DIM_STORE,
+            models.DIM_SCHEMA,
+            self.roster_batches,
+            lambda: models.dim_deputies(self.stg_deputies),
+        )
 
     @cached_property
     def fct_expenses(self) -> DataFrame:
-        return models.fct_expenses(self.stg_expenses)
+        return self._silver(
+            FCT_STORE,
+            models.FCT_SCHEMA,
+            self.claim_batches,
+            lambda: models.fct_expenses(self.stg_expenses),
+        )
 
     @cached_property
     def agg_party_expenses(self) -> DataFrame:
@@ -77,11 +120,3 @@ class Warehouse:
     def wide_expense_view(self) -> DataFrame:
         return gold.wide_expense_view(self.fct_expenses, self.dim_deputies)
 
-    def facts_with_deputy(self) -> DataFrame:
-        """Facts matched to their deputy (unmatched left out), with current attributes."""
-        dim = self.dim_deputies.select(
-            F.col("id").alias("dim_id"), "full_name", "party_initials", "state_initials"
-        )
-        return self.fct_expenses.join(dim, F.col("deputy_id") == F.col("dim_id"), "inner").drop(
-            "dim_id"
-        )

@@ -16,6 +16,10 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Layout version of stored derived tables; changed whenever their meaning
+# changes, so tables written under other rules are never read back.
+STORAGE_FORMAT = "1"
+
 
 def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
@@ -56,4 +60,4 @@ def dataset_folder(spark: SparkSession, source_root: str, *parts: str) -> str:
     folder finds and replaces its own earlier output.
     """
     tag = hashlib.sha1(source_root.rstrip("/").encode()).hexdigest()[:12]
-    return job_folder(spark, "datasets", tag, *parts)
+    return job_folder(spark, "datasets", f"format-{STORAGE_FORMAT}", tag, *parts)

@@ -1,19 +1,22 @@
-"""Versioned storage of a history table on plain Parquet.
+"""Versioned storage of a derived table on plain Parquet.
 
 Plain Parquet has no ``MERGE`` and cannot overwrite a table that the same
-plan reads, so each run writes a whole new *generation* of the history into
-its own folder and then appends one line to a manifest. Readers take the
-newest generation listed in the manifest, so a run that dies before the
-manifest line is never seen, and rerunning it rewrites the same folder.
-Generations are named by the last ingestion date they include, which makes a
-rerun of the same dates idempotent.
-
-One writer per store is assumed; a table format with transactions could take
-over the write without changing the merge logic.
+plan reads, so each run writes a whole new *generation* of the table into a
+fresh folder and then appends one line to a manifest. Readers take the newest
+generation listed in the manifest, so a run that dies before the manifest
+line is never seen, and two writers of the same generation each write their
+own folder and both stay readable. Generations are named by what they cover
+(the last ingestion date, or a streaming epoch), so a rerun over the same
+input publishes an equivalent generation.
+
+A table format with transactions could take over the write without changing
+the callers.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,50 +37,57 @@ class HistoryStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self._known: dict[str, str] | None = None
 
     @property
     def manifest_path(self) -> str:
         return f"{self.root}/_manifest"
 
-    def generation_path(self, generation: str) -> str:
-        return f"{self.root}/generation={generation}"
-
     def manifest(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(_MANIFEST_SCHEMA).json(self.manifest_path)
         except AnalysisException:
             return None
 
+    def generations(self) -> dict[str, str]:
+        """Published generations and their folders (one small row per generation).
+
+        The manifest is read once per store object; the object's own publishes
+        are added as they happen, which is exact for a single writer.
+        """
+        if self._known is None:
+            m = self.manifest()
+            rows = [] if m is None else m.groupBy("generation").agg(F.max("path").alias("path")).collect()
+            self._known = {r["generation"]: r["path"] for r in rows}
+        return dict(self._known)
+
     def latest_generation(self, before: str | None = None) -> str | None:
         """Name of the newest published generation, or the newest one below ``before``."""
-        m = self.manifest()
-        if m is None:
-            return None
-        if before is not None:
-            m = m.where(F.col("generation") < before)
-        row = m.agg(F.max("generation").alias("g")).first()
-        return None if row is None else row["g"]
+        names = [g for g in self.generations() if before is None or g < before]
+        return max(names) if names else None
 
     def has_generation(self, generation: str) -> bool:
-        m = self.manifest()
-        return m is not None and not m.where(F.col("generation") == generation).isEmpty()
+        return generation in self.generations()
 
     def read(self, generation: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.generation_path(generation))
+        path = self.generations()[generation]
+        return self.spark.read.schema(self.schema).parquet(path)
 
     def latest(self) -> DataFrame | None:
         g = self.latest_generation()
         return None if g is None else self.read(g)
 
-    def publish(self, history: DataFrame, generation: str) -> DataFrame:
-        """Write ``history`` as ``generation``, then list it in the manifest.
+    def publish(self, table: DataFrame, generation: str) -> DataFrame:
+        """Write ``table`` as ``generation``, then list it in the manifest.
 
         Returns the written generation read back, which also cuts the lineage
         of whatever computed it.
         """
-        path = self.generation_path(generation)
-        history.select([f.name for f in self.schema.fields]).write.mode("overwrite").parquet(path)
+        path = f"{self.root}/generation={generation}/write={uuid.uuid4().hex}"
+        table.select([f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(path)
         self.spark.createDataFrame([(generation, path)], _MANIFEST_SCHEMA).coalesce(1).write.mode(
             "append"
         ).json(self.manifest_path)
-        return self.read(generation)
+        if self._known is not None:
+            self._known[generation] = max(path, self._known.get(generation, ""))
+        return self.spark.read.schema(self.schema).parquet(path)

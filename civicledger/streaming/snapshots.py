@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicledger import schemas
-from civicledger.operators import scd2
 from civicledger.plans import snapshots
 from civicledger.sources.history_store import HistoryStore
 
@@ -53,19 +52,19 @@ def apply_dates(
     batch = batch.persist()
     try:
         for date in dates:
-            if store.has_generation(date):
+            published = store.generations()
+            if date in published:
                 continue
-            newest = store.latest_generation()
+            newest = max(published, default=None)
             if newest is not None and newest > date:
                 raise LateBatchError(f"batch {date} landed after {newest} was applied")
-            previous = store.latest_generation(before=date)
-            state = store.read(previous) if previous is not None else initial
             day = batch.where(snapshots.batch_date(batch) == date)
-            if state is not None:
-                last = state.select(
-                    F.coalesce(scd2.last_applied(state), scd2.epoch_start())
-                ).first()[0]
-                day = snapshots.with_run_ts(day).where(F.col(scd2.RUN_TS) > last).drop(scd2.RUN_TS)
+            if newest is not None:
+                state = store.read(newest)
+            else:
+                state = initial
+                if state is not None:
+                    day = snapshots.later_than(day, state)
             store.publish(fold(state, day), date)
     finally:
         batch.unpersist()
