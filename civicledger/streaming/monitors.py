@@ -102,9 +102,18 @@ def run_stateful_stream(
     reader = spark.readStream.schema(schemas.CLAIMS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+
+    def process(batch: DataFrame, epoch: int) -> None:
+        # The update reads its micro-batch several times; parse the files once.
+        batch = batch.persist()
+        try:
+            update(epoch, batch)
+        finally:
+            batch.unpersist()
+
     query = (
         reader.json(source)
-        .writeStream.foreachBatch(lambda df, epoch: update(epoch, df))
+        .writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
