@@ -234,10 +234,13 @@ def fold_daily_counts(
             add("claims").cast("bigint").alias("claims"),
             add("gross_sum").cast(TOTAL).alias("gross_sum"),
         )
-    all_keys = batch_keys if keys is None else keys.unionByName(fresh)
-    newest = F.concat_ws("-", *parts)
-    top = all_keys.select(F.max(newest)).scalar()
-    return new_counts, all_keys.where(newest == top)
+    # Dates arrive in order, so only the batch's newest date can grow later.
+    top = batch.select(F.max(snapshots.batch_date(batch))).first()[0]
+    newest = F.concat_ws("-", *parts) == F.lit(top)
+    kept = fresh.where(newest)
+    if keys is not None:
+        kept = keys.where(newest).unionByName(kept)
+    return new_counts, kept
 
 
 def daily_landing_counts(
