@@ -76,6 +76,11 @@ def roster_request(spark: SparkSession, url: str) -> DataFrame:
     return spark.createDataFrame([(None, url)], "parent_id string, url string")
 
 
+def roster_by_name(roster: DataFrame) -> DataFrame:
+    """Deputies ordered by name, then id, as the roster request asks the API to send them."""
+    return roster.orderBy(F.col("nome").asc_nulls_last(), F.col("id").asc_nulls_last())
+
+
 def roster_positions(responses: DataFrame) -> DataFrame:
     """Roster ids with their position in the response, kept as the API sent them."""
     envelope = "dados array<struct<id:string>>"

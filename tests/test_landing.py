@@ -44,3 +44,15 @@ def test_name_normalization(spark):
     df = spark.createDataFrame([(n,) for n in names], "n string")
     got = [r[0] for r in df.select(normalize_name(F.col("n"))).collect()]
     assert got == ["CIA AEREA BRASILSUL", "CIA AEREA BRASILSUL", "ACAOOTICA", None]
+
+
+def test_inferred_scan_keeps_partition_text_and_prunes(spark):
+    path = job_folder(spark, "test-landing", uuid.uuid4().hex)
+    landing.write_batches(spark.createDataFrame(_roster_rows(), schemas.ROSTER), path)
+    inferred = landing.scan_batches(spark, path)
+    assert {r["month"] for r in inferred.collect()} == {"03"}
+    only = landing.scan_batches(spark, path, schemas.ROSTER, year="2025", month="03")
+    assert only.count() == 2
+    assert landing.scan_batches(spark, path, schemas.ROSTER, month="04").count() == 0
+    both = landing.union_batches(only, only.drop("email"))
+    assert both.count() == 4 and both.where("email is null").count() == 3
