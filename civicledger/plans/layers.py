@@ -23,7 +23,7 @@ from civicledger.sources import catalog
 
 DEFAULT_ENV = "dev"
 # The moment the point-in-time reports look back to.
-DEFAULT_AS_OF = dt.datetime(2025, 3, 7, 12, 0, 0)
+DEFAULT_AS_OF = dt.datetime(2025, 3, 7, 12, 0, 0, tzinfo=dt.timezone.utc)
 
 WIDE_VIEW_SQL = """
 SELECT f.expense_key, f.year, f.month, f.expense_date, f.expense_type, f.gross_amount,

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from civicledger import schemas
+from civicledger.session import use_utc
 
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "roster_batches": schemas.ROSTER,
@@ -25,7 +26,12 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One landed table of the folder ``root``, with its declared schema."""
+    """One landed table of the folder ``root``, with its declared schema.
+
+    Jobs render and truncate timestamps in UTC, so reading a table also pins
+    the session time zone to UTC.
+    """
+    use_utc(spark)
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
 
 
