@@ -310,3 +310,59 @@ def gross_correction_pairs(spark: SparkSession, root: str) -> DataFrame:
         F.array_sort(F.transform("_amounts", lambda s: s["gross_amount"])).alias("gross_amounts"),
         "expense_types",
     )
+
+
+def deputy_party_tenure(spark: SparkSession, root: str) -> DataFrame:
+    """Each deputy's stints in a party, from the deputy history.
+
+    Consecutive versions with the same party (exact text, NULL a party of its
+    own) form one stint: a gaps-and-islands pass numbers the stints with a
+    running count of party changes per deputy. ``ended_at`` is NULL for the
+    current stint, and so is ``days``.
+    """
+    history = Warehouse(spark, root).deputy_history
+    w = Window.partitionBy("id").orderBy("valid_from")
+    change = F.lag("siglaPartido").over(w).eqNullSafe(F.col("siglaPartido"))
+    first = F.lag("valid_from").over(w).isNull()
+    marked = history.withColumn("_new", (first | ~change).cast("int"))
+    numbered = marked.withColumn(
+        "_stint", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    stints = numbered.groupBy("id", "_stint").agg(
+        F.first("siglaPartido").alias("party_initials"),
+        F.min("valid_from").alias("started_at"),
+        F.max_by("valid_to", "valid_from").alias("ended_at"),
+        F.count(F.lit(1)).alias("versions"),
+    )
+    return stints.select(
+        "id",
+        "party_initials",
+        "started_at",
+        "ended_at",
+        "versions",
+        F.datediff("ended_at", "started_at").alias("days"),
+    )
+
+
+def disallowance_by_expense_type(spark: SparkSession, root: str) -> DataFrame:
+    """Per expense type and accounting year, how much of the claimed amount was
+    disallowed, from the current version of every claim.
+
+    ``disallowed_share`` is the disallowed total over the gross total, NULL
+    when the gross total is NULL or zero.
+    """
+    current = Warehouse(spark, root).claim_history.where(F.col("valid_to").isNull())
+    agg = current.groupBy(
+        F.col("tipoDespesa").alias("expense_type"), F.col("ano").alias("year")
+    ).agg(
+        F.count(F.lit(1)).alias("claims"),
+        F.sum("valorDocumento").alias("gross_total"),
+        F.sum("valorGlosa").alias("disallowed_total"),
+    )
+    return agg.withColumn(
+        "disallowed_share",
+        F.when(
+            F.col("gross_total") != 0,
+            F.col("disallowed_total").cast("double") / F.col("gross_total").cast("double"),
+        ),
+    )
