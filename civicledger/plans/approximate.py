@@ -128,13 +128,22 @@ def deputy_spending_clusters(
     top = shares.withColumn(
         "_r",
         F.row_number().over(
-            Window.partitionBy("deputy_id").orderBy(F.col("share").desc(), F.col("expense_type").asc_nulls_last())
+            Window.partitionBy("deputy_id").orderBy(
+                F.col("share").desc(), F.col("expense_type").asc_nulls_last()
+            )
         ),
     ).where("_r = 1")
     totals = per_type.groupBy("deputy_id").agg(F.sum("amount").cast(TOTAL).alias("total_amount"))
     return (
         labelled.join(totals, "deputy_id")
-        .join(top.select("deputy_id", F.col("expense_type").alias("main_expense_type"), F.col("share").alias("main_share")), "deputy_id")
+        .join(
+            top.select(
+                "deputy_id",
+                F.col("expense_type").alias("main_expense_type"),
+                F.col("share").alias("main_share"),
+            ),
+            "deputy_id",
+        )
         .select("deputy_id", "profile", "total_amount", "main_expense_type", "main_share")
     )
 

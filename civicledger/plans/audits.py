@@ -295,7 +295,11 @@ def gross_correction_pairs(spark: SparkSession, root: str) -> DataFrame:
     stg = Warehouse(spark, root).stg_expenses
     keys = ["deputy_id", "document_number", "expense_date"]
     grouped = (
-        stg.where(F.col("deputy_id").isNotNull() & F.col("document_number").isNotNull() & F.col("expense_date").isNotNull())
+        stg.where(
+            F.col("deputy_id").isNotNull()
+            & F.col("document_number").isNotNull()
+            & F.col("expense_date").isNotNull()
+        )
         .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("claims"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from civicledger.plans.gold import TOTAL
 from civicledger.plans.warehouse import Warehouse
 
+
 def _zero() -> Column:
     return F.lit(0).cast(TOTAL)
 
@@ -76,7 +77,9 @@ def claims_outside_period(spark: SparkSession, root: str) -> DataFrame:
         stg.where(
             F.col("expense_date").isNotNull() & F.col("year").isNotNull() & F.col("month").isNotNull()
         )
-        .select("id", "deputy_id", "year", "month", "expense_date", apart.cast("bigint").alias("months_apart"))
+        .select(
+            "id", "deputy_id", "year", "month", "expense_date", apart.cast("bigint").alias("months_apart")
+        )
         .where(F.col("months_apart") != 0)
     )
 

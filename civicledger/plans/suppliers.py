@@ -46,7 +46,11 @@ def top_suppliers(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
         .groupBy("supplier_tax_id", "supplier_name")
         .agg(_count().alias("uses"))
         .groupBy("supplier_tax_id")
-        .agg(F.min_by("supplier_name", F.struct(-F.col("uses"), F.col("supplier_name"))).alias("supplier_name"))
+        .agg(
+            F.min_by("supplier_name", F.struct(-F.col("uses"), F.col("supplier_name"))).alias(
+                "supplier_name"
+            )
+        )
     )
     ranked = totals.orderBy(F.col("total_amount").desc(), F.col("supplier_tax_id").asc()).limit(k)
     return ranked.join(names, "supplier_tax_id", "left").select(
@@ -65,7 +69,7 @@ def supplier_share_per_deputy(spark: SparkSession, root: str) -> DataFrame:
     agg = per_supplier.groupBy("deputy_id").agg(
         F.sum("amount").cast(TOTAL).alias("total_amount"),
         F.count("supplier_tax_id").alias("suppliers"),
-        F.min_by(F.when(tax.isNotNull(), F.struct(tax.alias("t"), F.col("amount").alias("a"))), rank).alias("_top"),
+        F.min_by(F.struct(tax.alias("t"), F.col("amount").alias("a")), rank).alias("_top"),
     )
     return agg.select(
         "deputy_id",

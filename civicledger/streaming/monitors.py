@@ -29,7 +29,6 @@ from civicledger.plans.gold import TOTAL
 from civicledger.sources.history_store import HistoryStore
 from civicledger.streaming.snapshots import LateBatchError
 
-Update = Callable[[DataFrame | None, DataFrame, str], DataFrame]
 
 FIRST_SEEN = T.StructType(
     [
