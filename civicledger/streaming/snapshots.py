@@ -3,9 +3,9 @@
 The stream is the landing folder of one entity (``year=/month=/day=``
 partitions). Spark's file source reads only files it has not seen, and its
 checkpoint records which files each micro-batch took. Each micro-batch may
-hold several ingestion dates; ``foreachBatch`` applies them one by one in
-ascending order, each as one SCD2 merge, and publishes the new history as a
-generation named by the date.
+hold several ingestion dates; ``foreachBatch`` applies them in ascending
+order and publishes the history after each date as a generation named by
+the date.
 
 ``foreachBatch`` runs at least once per micro-batch, so a date already
 published is skipped, and each date reads the newest generation *before* it.
@@ -16,12 +16,15 @@ the stream instead of corrupting the history.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicledger import schemas
+from civicledger.operators import scd2
 from civicledger.plans import snapshots
 from civicledger.sources.history_store import HistoryStore
 
@@ -38,35 +41,47 @@ def batch_dates(batch: DataFrame) -> list[str]:
     return sorted(r["d"] for r in rows)
 
 
+def _midnight_utc(date: str) -> dt.datetime:
+    return dt.datetime.fromisoformat(date).replace(tzinfo=dt.timezone.utc)
+
+
 def apply_dates(
     batch: DataFrame,
     store: HistoryStore,
     fold: Fold,
     initial: DataFrame | None = None,
 ) -> None:
-    """Merge each date of ``batch`` into the stored history, in ascending order."""
+    """Merge each new date of ``batch`` into the stored history, in ascending order.
+
+    The dates not yet published are folded in one pass over the newest stored
+    generation (one shuffle per micro-batch). Because the fold only adds
+    versions and closes open ones at later run times, the history after date
+    ``d`` is that result cut back to ``d``; it is published as generation
+    ``d``, date by date, so each generation equals a merge of the dates one
+    at a time and a restart resumes after the last published date.
+    """
     dates = batch_dates(batch)
-    if not dates:
+    published = store.generations()
+    todo = [d for d in dates if d not in published]
+    if not todo:
         return
-    batch = batch.persist()
+    newest = max(published, default=None)
+    if newest is not None and newest > todo[0]:
+        raise LateBatchError(f"batch {todo[0]} landed after {newest} was applied")
+    rows = batch.where(snapshots.batch_date(batch).isin(todo))
+    if newest is not None:
+        state = store.read(newest)
+    else:
+        state = initial
+        if state is not None:
+            rows = snapshots.later_than(rows, state)
+    folded = fold(state, rows).persist()
     try:
-        for date in dates:
-            published = store.generations()
-            if date in published:
-                continue
-            newest = max(published, default=None)
-            if newest is not None and newest > date:
-                raise LateBatchError(f"batch {date} landed after {newest} was applied")
-            day = batch.where(snapshots.batch_date(batch) == date)
-            if newest is not None:
-                state = store.read(newest)
-            else:
-                state = initial
-                if state is not None:
-                    day = snapshots.later_than(day, state)
-            store.publish(fold(state, day), date)
+        for date in todo:
+            as_of = F.lit(_midnight_utc(date)).cast("timestamp")
+            store.publish(scd2.history_as_of(folded, as_of), date)
     finally:
-        batch.unpersist()
+        folded.unpersist()
 
 
 def run_fold_stream(
