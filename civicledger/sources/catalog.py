@@ -8,6 +8,8 @@ outlives the session and any executor.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from civicledger.session import job_folder
@@ -33,13 +35,22 @@ def publish_table(
 ) -> DataFrame:
     """Replace table ``{env}_{layer}.{name}`` with ``df`` and return it read back.
 
-    The table's files sit at a fixed path in the namespace folder, so a later
-    session (with a fresh catalog) replaces the same files.
+    The rows are written to a fresh folder first; only a complete write is
+    then swapped in by pointing the table at that folder. A failure part-way
+    leaves the previous table untouched, and readers never see a half-written
+    table. Earlier folders stay in place as the table's past versions.
     """
     ns = ensure_namespace(spark, env, layer)
     table = f"`{ns}`.`{name}`"
-    path = f"{namespace_location(spark, ns)}/{name}"
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(table)
+    path = f"{namespace_location(spark, ns)}/{name}/write={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    written = spark.read.parquet(path)
+    if spark.catalog.tableExists(f"{ns}.{name}") and spark.table(table).schema == written.schema:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(f"{ns}.{name}")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
     return spark.table(table)
 
 
