@@ -9,6 +9,7 @@ from civicledger.functions.scalars import (
     safe_bigint,
     upper_arg,
 )
+from civicledger.functions.taxids import tax_id_problem
 from civicledger.functions.text import has_digit, normalize_name
 
 __all__ = [
@@ -21,6 +22,7 @@ __all__ = [
     "run_ts_of",
     "safe_bigint",
     "surrogate_key",
+    "tax_id_problem",
     "timestamp_text",
     "upper_arg",
 ]

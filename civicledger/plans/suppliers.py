@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicledger.functions import has_digit, normalize_name
+from civicledger.functions.taxids import tax_id_problem
 from civicledger.operators.graph import connected_components
 from civicledger.plans.gold import TOTAL
 from civicledger.plans.spending import deputy_lookup
@@ -166,3 +167,21 @@ def shared_documents(spark: SparkSession, root: str) -> DataFrame:
         )
         .where(F.col("deputies") >= 2)
     )
+
+
+def supplier_tax_id_validity(spark: SparkSession, root: str) -> DataFrame:
+    """Facts whose supplier tax id is not a valid CNPJ or CPF, per deputy and tax id.
+
+    The check runs once per distinct (deputy, tax id) pair after a partial
+    aggregate, so the hot airline tax id is validated once, not per row.
+    """
+    fact = Warehouse(spark, root).fct_expenses.where(
+        F.col("supplier_tax_id").isNotNull() & (F.col("supplier_tax_id") != "")
+    )
+    per_pair = fact.groupBy("deputy_id", "supplier_tax_id").agg(
+        _count().alias("claims"), F.sum("gross_amount").cast(TOTAL).alias("total_amount")
+    )
+    checked = per_pair.withColumn("reason", tax_id_problem(F.col("supplier_tax_id")))
+    return checked.where(F.col("reason").isNotNull()).select(
+        "deputy_id", "supplier_tax_id", "reason", "claims", "total_amount"
+    )
