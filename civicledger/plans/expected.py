@@ -1,4 +1,4 @@
-"""Reference SQL of the models and reports, for testing them against DuckDB.
+"""Expected-result SQL of the models and reports, for testing them against DuckDB.
 
 Each report has a ``sql/<name>.sql`` file whose first line names the shared
 CTE pieces it needs (``-- needs: deputy_history models``) and whose text holds
@@ -37,8 +37,8 @@ def _as_of_ctes(moment: str) -> str:
     )
 
 
-def reference_sql(name: str) -> str:
-    """The reference SQL of ``name`` with its shared CTEs filled in.
+def expected_sql(name: str) -> str:
+    """The expected-result SQL of ``name`` with its shared CTEs filled in.
 
     A ``-- as_of: <timestamp>`` header line makes the models read both
     histories as they stood at that moment.

@@ -1,4 +1,4 @@
-"""Helpers to compare Spark results with DuckDB reference SQL."""
+"""Helpers to compare Spark results with DuckDB expected-result SQL."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-from civicledger.plans.reference import reference_sql
+from civicledger.plans.expected import expected_sql
 
 TABLES = ("roster_batches", "claim_batches", "deputy_history", "api_responses")
 
@@ -47,9 +47,9 @@ def duck_rows(root: str, sql: str):
 
 
 def assert_same_rows(spark_df, root: str, sql: str | None = None, name: str | None = None):
-    """The Spark result and the reference SQL hold the same multiset of rows."""
+    """The Spark result and the expected-result SQL hold the same multiset of rows."""
     if sql is None:
-        sql = reference_sql(name)
+        sql = expected_sql(name)
     cols, expected = duck_rows(root, sql)
     got_cols = spark_df.columns
     assert sorted(c.lower() for c in got_cols) == sorted(c.lower() for c in cols), (got_cols, cols)

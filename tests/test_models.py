@@ -1,4 +1,4 @@
-"""The model chain against its reference SQL, on the regular and the odd tables."""
+"""The model chain against its expected-result SQL, on the regular and the odd tables."""
 
 import pytest
 
@@ -11,14 +11,14 @@ MODELS = ["stg_deputies", "stg_expenses", "dim_deputies", "fct_expenses", "agg_p
 
 @pytest.mark.parametrize("scale", ["small", "odd"])
 @pytest.mark.parametrize("model", MODELS)
-def test_model_matches_reference(spark, request, scale, model):
+def test_model_matches_expected_sql(spark, request, scale, model):
     root = request.getfixturevalue(scale)
     df = getattr(Warehouse(spark, root), model)
     assert_same_rows(df, root, name=model)
 
 
 @pytest.mark.parametrize("scale", ["small", "odd"])
-def test_histories_match_reference(spark, request, scale):
+def test_histories_match_expected_sql(spark, request, scale):
     root = request.getfixturevalue(scale)
     w = Warehouse(spark, root)
     assert_same_rows(w.deputy_history, root, name="snapshot_deputies_resume")
