@@ -83,11 +83,24 @@ class HistoryStore:
         Returns the written generation read back, which also cuts the lineage
         of whatever computed it.
         """
-        path = f"{self.root}/generation={generation}/write={uuid.uuid4().hex}"
-        table.select([f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(path)
-        self.spark.createDataFrame([(generation, path)], _MANIFEST_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).json(self.manifest_path)
-        if self._known is not None:
-            self._known[generation] = max(path, self._known.get(generation, ""))
+        path = self.publish_all([(table, generation)])[generation]
         return self.spark.read.schema(self.schema).parquet(path)
+
+    def publish_all(self, tables: list[tuple[DataFrame, str]]) -> dict[str, str]:
+        """Write several generations, then list them all with one manifest line set.
+
+        Nothing is visible until every write has finished, so a failure part-way
+        publishes none of them and a rerun writes them again.
+        """
+        written = []
+        for table, generation in tables:
+            path = f"{self.root}/generation={generation}/write={uuid.uuid4().hex}"
+            table.select([f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(path)
+            written.append((generation, path))
+        self.spark.createDataFrame(written, _MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(
+            self.manifest_path
+        )
+        if self._known is not None:
+            for generation, path in written:
+                self._known[generation] = max(path, self._known.get(generation, ""))
+        return dict(written)

@@ -56,9 +56,10 @@ def apply_dates(
     The dates not yet published are folded in one pass over the newest stored
     generation (one shuffle per micro-batch). Because the fold only adds
     versions and closes open ones at later run times, the history after date
-    ``d`` is that result cut back to ``d``; it is published as generation
-    ``d``, date by date, so each generation equals a merge of the dates one
-    at a time and a restart resumes after the last published date.
+    ``d`` is that result cut back to ``d``; it is written as generation ``d``,
+    date by date, so each generation equals a merge of the dates one at a
+    time. The micro-batch's generations are listed in the manifest together
+    once all are written, so a restart resumes after the last published date.
     """
     dates = batch_dates(batch)
     published = store.generations()
@@ -77,9 +78,12 @@ def apply_dates(
             rows = snapshots.later_than(rows, state)
     folded = fold(state, rows).persist()
     try:
-        for date in todo:
-            as_of = F.lit(_midnight_utc(date)).cast("timestamp")
-            store.publish(scd2.history_as_of(folded, as_of), date)
+        store.publish_all(
+            [
+                (scd2.history_as_of(folded, F.lit(_midnight_utc(date)).cast("timestamp")), date)
+                for date in todo
+            ]
+        )
     finally:
         folded.unpersist()
 
