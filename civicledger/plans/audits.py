@@ -53,41 +53,51 @@ def roster_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def raw_claim_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Per batch, claim-key groups of several rows, exact repeats told apart.
 
-    Two aggregations: first identical rows collapse with their counts, then
-    each key group sums the counts (rows) and counts the collapsed rows
-    (distinct rows). Both steps combine map-side, with no distinct expansion.
+    One shuffle: a window counts the rows of each (batch, key) group, which
+    hash-partitions the rows by those columns; the groups of one row are
+    dropped, and the two aggregations that follow (identical full rows, then
+    the group) group by supersets of the same columns, so Spark reuses the
+    partitioning instead of shuffling again. Groups are small (one claim key
+    in one batch), so the window never gathers a hot deputy or supplier.
     """
     claims = tables.claim_batches(spark, root)
-    full = claims.groupBy(*schemas.names(schemas.CLAIMS)).agg(F.count(F.lit(1)).alias("n"))
-    return (
-        full.groupBy(*schemas.DATE_PARTS, *KEY)
-        .agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
-        .where(F.col("rows") > 1)
+    group = [*schemas.DATE_PARTS, *KEY]
+    counted = claims.withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy(*group)))
+    repeated = counted.where(F.col("_rows") > 1)
+    full = repeated.groupBy(*schemas.names(schemas.CLAIMS)).agg(F.max("_rows").alias("_rows"))
+    return full.groupBy(*group).agg(
+        F.max("_rows").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     )
 
 
 def supplier_collapse_candidates(spark: SparkSession, root: str) -> DataFrame:
-    """Claim keys landed with two or more (tax id, supplier name) pairs."""
+    """Claim keys landed with two or more (tax id, supplier name) pairs.
+
+    The distinct pairs of a key are gathered with ``collect_set``, which
+    deduplicates map-side (each claim is re-sent every day), so the claims
+    are shuffled once, and a key holds only a handful of pairs.
+    """
     claims = tables.claim_batches(spark, root)
-    pairs = claims.select(*KEY, "cnpjCpfFornecedor", "nomeFornecedor").distinct()
-    return (
-        pairs.groupBy(*KEY)
-        .agg(
-            F.count(F.lit(1)).alias("suppliers"),
-            F.array_sort(F.collect_set("cnpjCpfFornecedor")).alias("tax_ids"),
-        )
-        .where(F.col("suppliers") >= 2)
+    pair = F.struct(F.col("cnpjCpfFornecedor").alias("t"), F.col("nomeFornecedor").alias("n"))
+    grouped = claims.groupBy(*KEY).agg(F.collect_set(pair).alias("_pairs"))
+    tax_ids = F.array_sort(
+        F.array_distinct(F.filter(F.transform("_pairs", lambda p: p["t"]), lambda t: t.isNotNull()))
+    )
+    return grouped.where(F.size("_pairs") >= 2).select(
+        *KEY, F.size("_pairs").cast("bigint").alias("suppliers"), tax_ids.alias("tax_ids")
     )
 
 
 def surrogate_key_collisions(spark: SparkSession, root: str) -> DataFrame:
-    """Claim ids that two or more distinct key tuples hash to."""
-    tuples = tables.claim_batches(spark, root).select(*KEY).distinct()
-    return (
-        tuples.withColumn("id", snapshots.claim_id())
-        .groupBy("id")
-        .agg(F.count(F.lit(1)).alias("tuples"))
-        .where(F.col("tuples") > 1)
+    """Claim ids that two or more distinct key tuples hash to.
+
+    Distinct tuples per id are gathered map-side with ``collect_set`` (one
+    tuple per id unless the separator collides), so the claims shuffle once.
+    """
+    claims = tables.claim_batches(spark, root).withColumn("id", snapshots.claim_id())
+    grouped = claims.groupBy("id").agg(F.collect_set(F.struct(*KEY)).alias("_tuples"))
+    return grouped.where(F.size("_tuples") > 1).select(
+        "id", F.size("_tuples").cast("bigint").alias("tuples")
     )
 
 

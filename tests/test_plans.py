@@ -45,3 +45,10 @@ def test_heavy_hitters_is_one_pass(spark, small):
     assert shuffles(plan) == 1
     assert "approx_top_k" in plan
     assert "ReadSchema: struct<cnpjCpfFornecedor:string>" in plan
+
+
+def test_raw_batch_audits_shuffle_once(spark, small):
+    from civicledger.plans import audits
+
+    for job in (audits.raw_claim_duplicates, audits.supplier_collapse_candidates, audits.surrogate_key_collisions):
+        assert shuffles(plan_of(job(spark, small))) == 1, job.__name__
