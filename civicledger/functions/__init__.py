@@ -10,7 +10,7 @@ from civicledger.functions.scalars import (
     upper_arg,
 )
 from civicledger.functions.taxids import tax_id_problem
-from civicledger.functions.text import has_digit, normalize_name
+from civicledger.functions.text import has_digit, normalize_name, normalize_names
 
 __all__ = [
     "amount_text",
@@ -18,6 +18,7 @@ __all__ = [
     "has_digit",
     "key_text",
     "normalize_name",
+    "normalize_names",
     "reference_month",
     "run_ts_of",
     "safe_bigint",

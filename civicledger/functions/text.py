@@ -31,6 +31,22 @@ def strip_accents(s: pd.Series) -> pd.Series:
     return s.map(_strip_marks, na_action="ignore")
 
 
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def strip_accents_each(s: pd.Series) -> pd.Series:
+    """``strip_accents`` applied to every element of an array column."""
+    return s.map(lambda names: [_strip_marks(n) for n in names], na_action="ignore")
+
+
+def normalize_names(names: Column) -> Column:
+    """``normalize_name`` applied to every element of an array of names.
+
+    Lets a job normalize the names it has already gathered per key without
+    exploding and regrouping them.
+    """
+    cleaned = F.transform(names, lambda n: F.upper(F.regexp_replace(F.trim(n), " +", " ")))
+    return F.transform(strip_accents_each(cleaned), lambda n: F.translate(n, NAME_PUNCTUATION, ""))
+
+
 def normalize_name(c: Column) -> Column:
     """Trim, collapse blank runs, upper-case, strip accents, drop ``. / -``."""
     collapsed = F.regexp_replace(F.trim(c), " +", " ")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicledger.functions import has_digit, normalize_name
+from civicledger.functions import has_digit, normalize_names
 from civicledger.functions.taxids import tax_id_problem
 from civicledger.operators.graph import connected_components
 from civicledger.plans.gold import TOTAL
@@ -102,26 +102,29 @@ def supplier_reach(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _named_pairs(claims: DataFrame) -> DataFrame:
-    """Distinct (tax id, name) pairs with the name normalized.
+def _names_per_tax_id(claims: DataFrame) -> DataFrame:
+    """Per tax id: its distinct raw names and their normalized forms.
 
-    Normalization runs once per distinct pair, not once per claim row.
+    Names are gathered map-side and shuffled once; normalization then runs on
+    each tax id's small array in place, once per distinct name, with no
+    regrouping.
     """
-    pairs = (
+    grouped = (
         claims.where(F.col("cnpjCpfFornecedor").isNotNull() & F.col("nomeFornecedor").isNotNull())
-        .select(F.col("cnpjCpfFornecedor").alias("supplier_tax_id"), F.col("nomeFornecedor").alias("name"))
-        .distinct()
+        .groupBy(F.col("cnpjCpfFornecedor").alias("supplier_tax_id"))
+        .agg(F.collect_set("nomeFornecedor").alias("raw_names"))
     )
-    return pairs.withColumn("normalized", normalize_name(F.col("name")))
+    return grouped.withColumn("normalized", F.array_distinct(normalize_names(F.col("raw_names"))))
 
 
 def supplier_name_variants(spark: SparkSession, root: str) -> DataFrame:
     """Per tax id: raw name spellings, normalized spellings and the normalized names."""
-    pairs = _named_pairs(tables.claim_batches(spark, root))
-    return pairs.groupBy("supplier_tax_id").agg(
-        _count().alias("raw_variants"),
-        F.count_distinct("normalized").alias("normalized_variants"),
-        F.array_sort(F.collect_set("normalized")).alias("names"),
+    names = _names_per_tax_id(tables.claim_batches(spark, root))
+    return names.select(
+        "supplier_tax_id",
+        F.size("raw_names").cast("bigint").alias("raw_variants"),
+        F.size("normalized").cast("bigint").alias("normalized_variants"),
+        F.array_sort("normalized").alias("names"),
     )
 
 
@@ -133,11 +136,13 @@ def supplier_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     than an edge per pair of them. Tax-id nodes sort before name nodes, so
     each component's smallest node is its smallest tax id.
     """
-    pairs = _named_pairs(tables.claim_batches(spark, root)).where(F.col("supplier_tax_id") != "")
-    edges = pairs.select(
+    names = _names_per_tax_id(tables.claim_batches(spark, root)).where(
+        F.col("supplier_tax_id") != ""
+    )
+    edges = names.select(
         F.concat(F.lit("0"), "supplier_tax_id").alias("src"),
-        F.concat(F.lit("1"), "normalized").alias("dst"),
-    ).distinct()
+        F.explode(F.transform("normalized", lambda n: F.concat(F.lit("1"), n))).alias("dst"),
+    )
     components = connected_components(edges)
     tax_nodes = components.where(F.col("node").startswith("0")).select(
         F.expr("substring(node, 2)").alias("supplier_tax_id"),

@@ -52,3 +52,9 @@ def test_raw_batch_audits_shuffle_once(spark, small):
 
     for job in (audits.raw_claim_duplicates, audits.supplier_collapse_candidates, audits.surrogate_key_collisions):
         assert shuffles(plan_of(job(spark, small))) == 1, job.__name__
+
+
+def test_name_variants_shuffle_once(spark, small):
+    from civicledger.plans import suppliers
+
+    assert shuffles(plan_of(suppliers.supplier_name_variants(spark, small))) == 1
