@@ -33,18 +33,23 @@ def check_not_null(df: DataFrame, column: str) -> DataFrame:
 
 
 def key_checks(models: Iterable[tuple[str, DataFrame, str]]) -> DataFrame:
-    """Unique and not-null checks on the key column of each (name, model, column)."""
+    """Unique and not-null checks on the key column of each (name, model, column).
+
+    One aggregation per model answers both checks: the NULL key forms its own
+    group, whose count is the not-null failure, and every other group counted
+    more than once is a unique failure.
+    """
     parts = []
     for name, df, column in models:
-        keys = df.select(column)
-        for test, check in (("unique", check_unique), ("not_null", check_not_null)):
-            parts.append(
-                check(keys, column).select(
-                    F.lit(name).alias("model"),
-                    F.lit(column).alias("column"),
-                    F.lit(test).alias("test"),
-                    "value",
-                    "failures",
-                )
-            )
+        counts = df.groupBy(F.col(column).alias("key")).agg(F.count(F.lit(1)).alias("failures"))
+        test = F.when(F.col("key").isNull(), "not_null").when(F.col("failures") > 1, "unique")
+        parts.append(
+            counts.select(
+                F.lit(name).alias("model"),
+                F.lit(column).alias("column"),
+                test.alias("test"),
+                F.col("key").cast("string").alias("value"),
+                "failures",
+            ).where(F.col("test").isNotNull())
+        )
     return reduce(DataFrame.unionByName, parts)

@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicledger.session import ensure_checkpoint_dir
+
 
 def join_on_strata(frame: DataFrame, table: DataFrame, strata: Sequence[str]) -> DataFrame:
     """``frame`` joined NULL-safely with a per-stratum ``table`` (broadcast).
@@ -62,14 +64,18 @@ def smallest_per_stratum(
     )
     count = F.count(F.lit(1)).alias("n")
 
+    # The cut tables hold one row per stratum. Checkpointing them to the shared
+    # folder lets the later passes over the rows read them instead of
+    # recomputing them from the rows.
+    ensure_checkpoint_dir(df.sparkSession)
     round1 = join_on_strata(rows.groupBy(*strata, "_hi").agg(count), take, strata)
-    cut1 = _choose_bucket(round1, strata, "_hi", "k", "need1")
+    cut1 = _choose_bucket(round1, strata, "_hi", "k", "need1").checkpoint()
 
     inside = join_on_strata(rows, cut1, strata).where(F.col("_hi") == F.col("_hi_cut"))
     round2 = join_on_strata(inside.groupBy(*strata, "_mid").agg(count), cut1, strata)
     cut2 = _choose_bucket(round2, strata, "_mid", "need1", "need2")
 
-    bounds = join_on_strata(cut1.select(*strata, "_hi_cut"), cut2, strata)
+    bounds = join_on_strata(cut1.select(*strata, "_hi_cut"), cut2, strata).checkpoint()
     marked = join_on_strata(rows, bounds, strata)
     on_hi = F.col("_hi") == F.col("_hi_cut")
     below = marked.where((F.col("_hi") < F.col("_hi_cut")) | (on_hi & (F.col("_mid") < F.col("_mid_cut"))))

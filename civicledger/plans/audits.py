@@ -14,7 +14,6 @@ from civicledger import schemas
 from civicledger.operators.dedup import ascending_nulls_last, first_per_key
 from civicledger.plans import snapshots
 from civicledger.plans.warehouse import Warehouse
-from civicledger.session import use_utc
 from civicledger.sources import tables
 
 KEY = schemas.CLAIM_KEY_FIELDS
@@ -101,13 +100,14 @@ def surrogate_key_collisions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _landed_dates(daily: DataFrame) -> DataFrame:
+def _landed_dates(batches: DataFrame) -> DataFrame:
     """Each landed date with the preceding and following landed date.
 
-    One row per ingestion date: small however many rows a batch holds, so
-    the window without partitioning runs on a few hundred rows at most.
+    Read from the raw batches' date columns only. One row per ingestion date:
+    small however many rows a batch holds, so the window without partitioning
+    runs on a few hundred rows at most.
     """
-    dates = daily.select(*schemas.DATE_PARTS).distinct()
+    dates = batches.select(*schemas.DATE_PARTS).distinct()
     w = Window.orderBy(*schemas.DATE_PARTS)
     d = F.concat_ws("-", *schemas.DATE_PARTS)
     return dates.select(
@@ -119,90 +119,98 @@ def _landed_dates(daily: DataFrame) -> DataFrame:
 
 
 def _day_over_day(
-    presence: DataFrame, key: str, value: str | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Per (key, date) presence rows flagged against the preceding landed date.
-
-    ``presence`` has one row per key and date. Each row learns the key's own
-    previous and next dates; the key was on the preceding landed date exactly
-    when its own previous date is that date. Returns the flagged rows and the
-    landed dates.
+    presence: DataFrame, dates: DataFrame, key: str, value: str | None = None
+) -> DataFrame:
+    """Day-over-day events of keys, counted per landed date in one aggregation.
+
+    ``presence`` has one row per key and date. Each row learns its key's own
+    previous and next dates (a window on the key) and the landed dates around
+    it (a broadcast of the one-row-per-date table). It then emits one event
+    for its own date (present; joined when the key was not on the preceding
+    landed date; returned when it had been seen before that; changed when
+    ``value`` differs from the preceding date's) and one for the following
+    landed date when the key is missing there (removed). A single
+    aggregation per date counts them all.
     """
-    dates = _landed_dates(presence)
     w = Window.partitionBy(key).orderBy("date")
     rows = presence.withColumn("date", F.concat_ws("-", *schemas.DATE_PARTS))
     rows = rows.withColumn("own_prev", F.lag("date").over(w)).withColumn(
         "own_next", F.lead("date").over(w)
     )
+    changed = F.lit(False)
     if value is not None:
-        rows = rows.withColumn("prev_value", F.lag(value).over(w))
+        changed = ~F.lag(value).over(w).eqNullSafe(F.col(value))
+    rows = rows.withColumn("_changed", changed)
     # One row per landed date: a bounded table, so broadcasting it is safe.
-    joined = rows.join(F.broadcast(dates.drop(*schemas.DATE_PARTS)), "date")
-    return joined, dates
+    flagged = rows.join(F.broadcast(dates.select("date", "prev_landed", "next_landed")), "date")
+    on_prev = F.col("prev_landed").isNotNull() & F.col("own_prev").eqNullSafe(F.col("prev_landed"))
+    gone = F.col("next_landed").isNotNull() & ~F.col("own_next").eqNullSafe(F.col("next_landed"))
+
+    def event(day, present, joined, returned, changed_, removed):
+        return F.struct(
+            day.alias("date"),
+            present.cast("int").alias("present"),
+            joined.cast("int").alias("joined"),
+            returned.cast("int").alias("returned"),
+            changed_.cast("int").alias("changed"),
+            removed.cast("int").alias("removed"),
+        )
+
+    events = flagged.select(
+        F.explode(
+            F.array(
+                event(
+                    F.col("date"),
+                    F.lit(True),
+                    ~on_prev,
+                    ~on_prev & F.col("own_prev").isNotNull(),
+                    on_prev & F.col("_changed"),
+                    F.lit(False),
+                ),
+                event(F.col("next_landed"), F.lit(False), F.lit(False), F.lit(False), F.lit(False), gone),
+            )
+        ).alias("e")
+    ).where(F.col("e.date").isNotNull())
+    return events.groupBy(F.col("e.date").alias("date")).agg(
+        *(F.sum(f"e.{c}").cast("bigint").alias(c) for c in ("present", "joined", "returned", "changed", "removed"))
+    )
 
 
 def batch_diff(spark: SparkSession, root: str) -> DataFrame:
     """Per ingestion date: rows, claims, and claims added, removed and corrected."""
-    use_utc(spark)
     claims = tables.claim_batches(spark, root)
+    dates = _landed_dates(claims)
     daily = snapshots.claim_daily_source(claims).select("id", *schemas.DATE_PARTS, "valorLiquido")
-    flagged, dates = _day_over_day(daily, "id", "valorLiquido")
-    on_prev = F.col("own_prev").eqNullSafe(F.col("prev_landed")) & F.col("prev_landed").isNotNull()
-    per_day = flagged.groupBy("date").agg(
-        F.count(F.lit(1)).alias("claims"),
-        F.sum(F.when(~on_prev, 1).otherwise(0)).alias("added"),
-        F.sum(
-            F.when(on_prev & ~F.col("prev_value").eqNullSafe(F.col("valorLiquido")), 1).otherwise(0)
-        ).alias("changed"),
-    )
-    gone = (
-        flagged.where(
-            F.col("next_landed").isNotNull()
-            & ~F.col("own_next").eqNullSafe(F.col("next_landed"))
-        )
-        .groupBy(F.col("next_landed").alias("date"))
-        .agg(F.count(F.lit(1)).alias("removed"))
-    )
+    per_day = _day_over_day(daily, dates, "id", "valorLiquido")
     raw_rows = claims.groupBy(F.concat_ws("-", *schemas.DATE_PARTS).alias("date")).agg(
         F.count(F.lit(1)).alias("rows")
     )
-    out = dates.join(raw_rows, "date", "left").join(per_day, "date", "left").join(gone, "date", "left")
+    out = dates.join(raw_rows, "date", "left").join(per_day, "date", "left")
+    zero = F.lit(0).cast("bigint")
     return out.select(
         *schemas.DATE_PARTS,
-        F.coalesce("rows", F.lit(0)).alias("rows"),
-        F.coalesce("claims", F.lit(0)).cast("bigint").alias("claims"),
-        F.coalesce("added", F.lit(0)).cast("bigint").alias("added"),
-        F.coalesce("removed", F.lit(0)).cast("bigint").alias("removed"),
-        F.coalesce("changed", F.lit(0)).cast("bigint").alias("changed"),
+        F.coalesce("rows", zero).alias("rows"),
+        F.coalesce("present", zero).alias("claims"),
+        F.coalesce("joined", zero).alias("added"),
+        F.coalesce("removed", zero).alias("removed"),
+        F.coalesce("changed", zero).alias("changed"),
     )
 
 
 def roster_churn(spark: SparkSession, root: str) -> DataFrame:
     """Per ingestion date: deputies present, joining, leaving and returning."""
     roster = tables.roster_batches(spark, root)
+    dates = _landed_dates(roster)
     presence = roster.where(F.col("id").isNotNull()).select("id", *schemas.DATE_PARTS).distinct()
-    flagged, dates = _day_over_day(presence, "id")
-    on_prev = F.col("own_prev").eqNullSafe(F.col("prev_landed")) & F.col("prev_landed").isNotNull()
-    per_day = flagged.groupBy("date").agg(
-        F.count(F.lit(1)).alias("present"),
-        F.sum(F.when(~on_prev, 1).otherwise(0)).alias("joined"),
-        F.sum(F.when(~on_prev & F.col("own_prev").isNotNull(), 1).otherwise(0)).alias("returned"),
-    )
-    gone = (
-        flagged.where(
-            F.col("next_landed").isNotNull()
-            & ~F.col("own_next").eqNullSafe(F.col("next_landed"))
-        )
-        .groupBy(F.col("next_landed").alias("date"))
-        .agg(F.count(F.lit(1)).alias("left"))
-    )
-    out = dates.join(per_day, "date", "left").join(gone, "date", "left")
+    per_day = _day_over_day(presence, dates, "id")
+    out = dates.join(per_day, "date", "left")
+    zero = F.lit(0).cast("bigint")
     return out.select(
         *schemas.DATE_PARTS,
-        F.coalesce("present", F.lit(0)).cast("bigint").alias("present"),
-        F.coalesce("joined", F.lit(0)).cast("bigint").alias("joined"),
-        F.coalesce("left", F.lit(0)).cast("bigint").alias("left"),
-        F.coalesce("returned", F.lit(0)).cast("bigint").alias("returned"),
+        F.coalesce("present", zero).alias("present"),
+        F.coalesce("joined", zero).alias("joined"),
+        F.coalesce("removed", zero).alias("left"),
+        F.coalesce("returned", zero).alias("returned"),
     )
 
 
