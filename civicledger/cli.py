@@ -4,7 +4,7 @@
     spark-submit civicledger/cli.py deputy_profile /data/landed --output /data/reports/deputy_profile
 
 A job is any function ``(spark, folder) -> DataFrame`` of the plan modules.
-Its result is written as Parquet to ``--output`` (replacing what is there), or
+Its result is written as Parquet to ``--output``, which must not exist yet, or
 its first rows are printed when no output is given.
 """
 
@@ -40,14 +40,14 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(available))
     parser.add_argument("folder", help="folder holding the landed tables")
-    parser.add_argument("--output", help="write the result here as Parquet")
+    parser.add_argument("--output", help="write the result here as Parquet (a new folder)")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --output")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"civicledger-{args.job}").getOrCreate()
     result = available[args.job](spark, args.folder)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.rows, truncate=False)
     return 0

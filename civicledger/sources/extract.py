@@ -15,6 +15,7 @@ second time.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 
 import pandas as pd
@@ -123,12 +124,12 @@ def extract_run(
     The roster is fetched first; a roster that is not a status-200 JSON object
     fails the run before any claims request. Then the first ``limit``
     deputies' claims are fetched in parallel. Both sets of responses are
-    written to ``raw_path`` (partitioned by run date, replacing that date
-    only) and returned read back.
+    written under ``raw_path`` in a new folder for this attempt (so every
+    attempt's responses are kept) and returned read back.
     """
     roster = fetch(roster_request(spark, roster_url), transport, run_date, concurrency=0)
-    path = f"{raw_path.rstrip('/')}/run_date={run_date}"
-    roster.write.mode("overwrite").parquet(path + "/kind=roster")
+    path = f"{raw_path.rstrip('/')}/run_date={run_date}/attempt={uuid.uuid4().hex}"
+    roster.write.mode("errorifexists").parquet(path + "/kind=roster")
     stored_roster = spark.read.schema(schemas.RESPONSES).parquet(path + "/kind=roster")
     ok = stored_roster.where(
         (F.col("status") == api.OK) & api.is_json_object(F.col("body"))
@@ -137,6 +138,8 @@ def extract_run(
         raise FetchFailed(f"roster request of {run_date} failed")
     parents = limit_parents(roster_positions(stored_roster), limit)
     requests = claims_requests(parents, claims_url_template, year)
-    fetch(requests, transport, run_date, concurrency).write.mode("overwrite").parquet(path + "/kind=claims")
+    fetch(requests, transport, run_date, concurrency).write.mode("errorifexists").parquet(
+        path + "/kind=claims"
+    )
     return spark.read.schema(schemas.RESPONSES).parquet(path + "/kind=roster", path + "/kind=claims")
 
