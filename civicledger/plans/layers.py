@@ -57,14 +57,20 @@ def publish_gold_table(spark: SparkSession, agg: DataFrame, env: str = DEFAULT_E
     return catalog.publish_table(spark, ordered, env, "gold", "agg_party_expenses")
 
 
-def publish_silver(
-    spark: SparkSession, fact: DataFrame, dim: DataFrame, env: str = DEFAULT_ENV
-) -> tuple[DataFrame, DataFrame]:
-    """Store the fact and dimension tables in ``{env}_silver``; return them read back."""
-    return (
-        catalog.publish_table(spark, fact, env, "silver", "fct_expenses"),
-        catalog.publish_table(spark, dim, env, "silver", "dim_deputies"),
-    )
+def publish_silver(spark: SparkSession, w: Warehouse, env: str = DEFAULT_ENV) -> tuple[DataFrame, DataFrame]:
+    """Publish the fact and dimension tables in ``{env}_silver``; return them.
+
+    Stored silver generations are registered where they are, with no copy;
+    otherwise the tables are written into the namespace.
+    """
+    published = []
+    for name, df in (("fct_expenses", w.fct_expenses), ("dim_deputies", w.dim_deputies)):
+        path = w.stored_paths.get(name)
+        if path is not None:
+            published.append(catalog.register_table(spark, env, "silver", name, path))
+        else:
+            published.append(catalog.publish_table(spark, df, env, "silver", name))
+    return published[0], published[1]
 
 
 def publish_wide_view(spark: SparkSession, env: str = DEFAULT_ENV) -> DataFrame:
@@ -80,8 +86,7 @@ def agg_party_expenses(spark: SparkSession, root: str, env: str = DEFAULT_ENV) -
 
 def wide_expense_view(spark: SparkSession, root: str, env: str = DEFAULT_ENV) -> DataFrame:
     """Build the facts and dimension and publish the wide BI view over them."""
-    w = Warehouse(spark, root)
-    publish_silver(spark, w.fct_expenses, w.dim_deputies, env)
+    publish_silver(spark, Warehouse(spark, root), env)
     return publish_wide_view(spark, env)
 
 
@@ -148,7 +153,7 @@ def nightly_build(spark: SparkSession, root: str, env: str = DEFAULT_ENV) -> Dat
     if not failures.isEmpty():
         sample = [r.asDict() for r in failures.limit(5).collect()]
         raise KeyCheckFailed(f"key checks failed, gold not written: {sample}")
-    fact, dim = publish_silver(spark, w.fct_expenses, w.dim_deputies, env)
+    fact, dim = publish_silver(spark, w, env)
     publish_wide_view(spark, env)
     return publish_gold_table(spark, gold.agg_party_expenses(fact, dim), env)
 

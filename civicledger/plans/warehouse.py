@@ -47,6 +47,8 @@ class Warehouse:
         self.root = root
         self.as_of = as_of
         self.stored = stored
+        # Folders of the silver tables read from the store, by table name.
+        self.stored_paths: dict[str, str] = {}
 
     def _at(self, history: DataFrame) -> DataFrame:
         if self.as_of is None:
@@ -90,9 +92,11 @@ class Warehouse:
         if generation is None:
             return compute()
         store = HistoryStore(self.spark, dataset_folder(self.spark, self.root, name), schema)
-        if store.has_generation(generation):
-            return store.read(generation)
-        return store.publish(compute(), generation)
+        table = store.read(generation) if store.has_generation(generation) else store.publish(
+            compute(), generation
+        )
+        self.stored_paths[name] = store.path_of(generation)
+        return table
 
     @cached_property
     def dim_deputies(self) -> DataFrame:

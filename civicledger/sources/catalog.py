@@ -41,9 +41,19 @@ def publish_table(
     table. Earlier folders stay in place as the table's past versions.
     """
     ns = ensure_namespace(spark, env, layer)
-    table = f"`{ns}`.`{name}`"
     path = f"{namespace_location(spark, ns)}/{name}/write={uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
+    return register_table(spark, env, layer, name, path)
+
+
+def register_table(spark: SparkSession, env: str, layer: str | None, name: str, path: str) -> DataFrame:
+    """Point table ``{env}_{layer}.{name}`` at Parquet files already written at ``path``.
+
+    Used for tables kept elsewhere as complete, immutable generations: the
+    catalog entry is swapped, no data is copied.
+    """
+    ns = ensure_namespace(spark, env, layer)
+    table = f"`{ns}`.`{name}`"
     written = spark.read.parquet(path)
     if spark.catalog.tableExists(f"{ns}.{name}") and spark.table(table).schema == written.schema:
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")

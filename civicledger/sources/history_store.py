@@ -69,9 +69,12 @@ class HistoryStore:
     def has_generation(self, generation: str) -> bool:
         return generation in self.generations()
 
+    def path_of(self, generation: str) -> str:
+        """Folder holding a published generation."""
+        return self.generations()[generation]
+
     def read(self, generation: str) -> DataFrame:
-        path = self.generations()[generation]
-        return self.spark.read.schema(self.schema).parquet(path)
+        return self.spark.read.schema(self.schema).parquet(self.path_of(generation))
 
     def latest(self) -> DataFrame | None:
         g = self.latest_generation()
