@@ -8,6 +8,9 @@ restart a replayed epoch recomputes the same state from the same inputs,
 and an epoch already published is skipped: no batch is lost or counted
 twice, whatever the grouping of dates into triggers.
 
+State generations are named by epoch, so a state folder belongs to one
+checkpoint folder: reuse both together, or start both afresh.
+
 Batches arrive in date order, and a date may be split over several
 micro-batches. Only the newest date can still grow, so per-date distinct
 counts keep the keys of that one date only, and a date older than one
