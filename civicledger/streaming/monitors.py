@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,6 +93,28 @@ def _check_order(state_max: str | None, batch: DataFrame) -> None:
         raise LateBatchError(f"batch {oldest} arrived after {state_max}")
 
 
+class CheckpointMismatch(RuntimeError):
+    """A state folder was opened with another checkpoint than its own."""
+
+
+def _pair_state_with_checkpoint(spark: SparkSession, state_root: str, checkpoint: str) -> None:
+    """Record the checkpoint a state folder belongs to, or check it is the same.
+
+    Epoch numbers restart with a new checkpoint, so state named by epoch must
+    never be read with another checkpoint's epochs.
+    """
+    marker = state_root.rstrip("/") + "/_checkpoint"
+    schema = "checkpoint string"
+    try:
+        row = spark.read.schema(schema).json(marker).first()
+    except AnalysisException:
+        row = None
+    if row is None:
+        spark.createDataFrame([(checkpoint,)], schema).coalesce(1).write.mode("errorifexists").json(marker)
+    elif row["checkpoint"] != checkpoint:
+        raise CheckpointMismatch(f"{state_root} belongs to {row['checkpoint']}, not {checkpoint}")
+
+
 def run_stateful_stream(
     spark: SparkSession,
     source: str,
@@ -101,6 +124,7 @@ def run_stateful_stream(
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Run ``update(epoch, batch)`` on every micro-batch landed so far, then stop."""
+    _pair_state_with_checkpoint(spark, store.root, checkpoint)
     reader = spark.readStream.schema(schemas.CLAIMS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
