@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from civicledger.operators import scd2
 from civicledger.operators.quality import key_checks
-from civicledger.plans import gold, serving, snapshots
+from civicledger.plans import gold, serving
 from civicledger.plans.warehouse import Warehouse
 from civicledger.session import use_utc
 from civicledger.sources import catalog
@@ -147,8 +147,6 @@ def nightly_build(spark: SparkSession, root: str, env: str = DEFAULT_ENV) -> Dat
     """
     use_utc(spark)
     w = Warehouse(spark, root, stored=True)
-    w.deputy_history = snapshots.stored_deputy_history(spark, root)
-    w.claim_history = snapshots.stored_claim_history(spark, root)
     failures = quality_checks(w)
     if not failures.isEmpty():
         sample = [r.asDict() for r in failures.limit(5).collect()]

@@ -132,15 +132,17 @@ def current_history(
     initial: DataFrame | None,
     batches: DataFrame,
     fold,
+    newest: str | None = None,
 ) -> DataFrame:
     """The stored history brought up to the last landed date.
 
     Starts from the newest stored generation, or from ``initial`` when the
     store is empty, and folds in only the batches landed after it, publishing
     the result as a generation named by the last date. When the store is
-    already current its generation is read back unchanged.
+    already current its generation is read back unchanged. ``newest``, the
+    last landed date, is computed from the batches when not given.
     """
-    newest = last_date(batches)
+    newest = newest if newest is not None else last_date(batches)
     if newest is None:
         return fold(initial, batches)
     generation = store.latest_generation()
@@ -159,20 +161,21 @@ def claim_store(spark: SparkSession, root: str, name: str = "claim_history") ->
     return HistoryStore(spark, dataset_folder(spark, root, name), schemas.CLAIM_HISTORY)
 
 
-def stored_deputy_history(spark: SparkSession, root: str) -> DataFrame:
+def stored_deputy_history(spark: SparkSession, root: str, newest: str | None = None) -> DataFrame:
     """The stored deputy history continued with every roster batch landed since."""
     return current_history(
         deputy_store(spark, root),
         tables.deputy_history(spark, root),
         tables.roster_batches(spark, root),
         fold_deputy_history,
+        newest,
     )
 
 
-def stored_claim_history(spark: SparkSession, root: str) -> DataFrame:
+def stored_claim_history(spark: SparkSession, root: str, newest: str | None = None) -> DataFrame:
     """The claims history over every landed claims batch, stored per last date."""
     return current_history(
-        claim_store(spark, root), None, tables.claim_batches(spark, root), fold_claim_history
+        claim_store(spark, root), None, tables.claim_batches(spark, root), fold_claim_history, newest
     )
 
 

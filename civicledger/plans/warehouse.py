@@ -63,17 +63,29 @@ class Warehouse:
     def claim_batches(self) -> DataFrame:
         return tables.claim_batches(self.spark, self.root)
 
+    @cached_property
+    def last_roster_date(self) -> str | None:
+        return snapshots.last_date(self.roster_batches)
+
+    @cached_property
+    def last_claims_date(self) -> str | None:
+        return snapshots.last_date(self.claim_batches)
+
     @cached_property
     def deputy_history(self) -> DataFrame:
         if self.stored:
-            return self._at(snapshots.stored_deputy_history(self.spark, self.root))
+            return self._at(
+                snapshots.stored_deputy_history(self.spark, self.root, self.last_roster_date)
+            )
         stored = read_table(self.spark, self.root, "deputy_history")
         return self._at(snapshots.resume_deputy_history(stored, self.roster_batches))
 
     @cached_property
     def claim_history(self) -> DataFrame:
         if self.stored:
-            return self._at(snapshots.stored_claim_history(self.spark, self.root))
+            return self._at(
+                snapshots.stored_claim_history(self.spark, self.root, self.last_claims_date)
+            )
         return self._at(snapshots.build_claim_history(self.claim_batches))
 
     @cached_property
@@ -84,11 +96,10 @@ class Warehouse:
     def stg_expenses(self) -> DataFrame:
         return models.stg_expenses(self.claim_history)
 
-    def _silver(self, name: str, schema, batches: DataFrame, compute) -> DataFrame:
+    def _silver(self, name: str, schema, generation: str | None, compute) -> DataFrame:
         """A silver table stored per last landed date of the batches it derives from."""
         if not self.stored or self.as_of is not None:
             return compute()
-        generation = snapshots.last_date(batches)
         if generation is None:
             return compute()
         store = HistoryStore(self.spark, dataset_folder(self.spark, self.root, name), schema)
@@ -103,7 +114,7 @@ class Warehouse:
         return self._silver(
             DIM_STORE,
             models.DIM_SCHEMA,
-            self.roster_batches,
+            self.last_roster_date,
             lambda: models.dim_deputies(self.stg_deputies),
         )
 
@@ -112,7 +123,7 @@ class Warehouse:
         return self._silver(
             FCT_STORE,
             models.FCT_SCHEMA,
-            self.claim_batches,
+            self.last_claims_date,
             lambda: models.fct_expenses(self.stg_expenses),
         )
 
