@@ -58,3 +58,8 @@ def test_name_variants_shuffle_once(spark, small):
     from civicledger.plans import suppliers
 
     assert shuffles(plan_of(suppliers.supplier_name_variants(spark, small))) == 1
+
+
+def test_claim_history_sorts_once(spark, small):
+    plan = plan_of(snapshots.build_claim_history(tables.claim_batches(spark, small)))
+    assert len(re.findall(r"^\(\d+\) Sort\s*$", plan, re.M)) == 1
