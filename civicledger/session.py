@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -61,3 +61,24 @@ def dataset_folder(spark: SparkSession, source_root: str, *parts: str) -> str:
     """
     tag = hashlib.sha1(source_root.rstrip("/").encode()).hexdigest()[:12]
     return job_folder(spark, "datasets", f"format-{STORAGE_FORMAT}", tag, *parts)
+
+
+def write_table(table: DataFrame, path: str) -> DataFrame:
+    """Write ``table`` to a new folder and read it back.
+
+    The result has no lineage to recompute: when an executor is lost, its tasks
+    read the files again.
+    """
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def store(table: DataFrame, *parts: str) -> DataFrame:
+    """Write an intermediate table of one run to the shared folder and read it back."""
+    return write_table(table, run_folder(table.sparkSession, *parts))
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job wrote itself in this run."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
