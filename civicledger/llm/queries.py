@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicledger.llm import language, lines, mixing, tokens
+from civicledger.llm import language, lines, mixing, tokens, vectors
 from civicledger.llm.ngram_join import Similarity, similar_groups
 
 
@@ -51,3 +51,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document."""
     return language.language_report(documents(spark, folder))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embedding vectors with their near duplicates, at a cosine of 0.95 or more."""
+    return vectors.near_duplicates(embeddings(spark, folder))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector, found among all others."""
+    return vectors.nearest(embeddings(spark, folder), "vec_id % 50 = 0")
