@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicledger.llm import language, lines, mixing, tokens, vectors
+from civicledger.llm import language, lines, mixing, substrings, tokens, vectors
 from civicledger.llm.ngram_join import Similarity, similar_groups
 
 
@@ -61,3 +61,8 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector, found among all others."""
     return vectors.nearest(embeddings(spark, folder), "vec_id % 50 = 0")
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without runs of thirteen words that an earlier document has too."""
+    return substrings.repeat_report(documents(spark, folder))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicledger.llm import bpe
-from civicledger.llm.words import text_blocks
+from civicledger.llm.words import binary_column, text_blocks
 from civicledger.session import run_folder
 
 BLOCK_IDS = 1 << 16
@@ -31,12 +31,6 @@ CHUNK_IDS = 1 << 18
 CHUNK_SCHEMA = "shard int, chunk long, n_ids long, doc_ids array<long>, doc_lengths array<long>, planes array<binary>"
 
 
-def _binaries(data: np.ndarray, counts: np.ndarray) -> pa.Array:
-    """A binary column whose rows take ``counts`` values each from ``data``."""
-    offsets = np.concatenate([[0], np.cumsum(counts)]) * data.itemsize
-    return pa.Array.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))]).cast(pa.binary())
-
-
 def _encoded(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     encoder = bpe.load(tokenizer)
     for batch in batches:
@@ -55,7 +49,7 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, ids, counts in _encoded(batches, tokenizer):
-            yield pa.RecordBatch.from_arrays([doc_ids, _binaries(ids, counts)], ["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([doc_ids, binary_column(ids, counts)], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids binary")
 
@@ -162,7 +156,7 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
                 ids = np.concatenate([np.zeros(0, "<u4"), *parts]).astype("<u4")
                 counts = np.array(row["doc_lengths"], np.int64)
                 starts = row["start"] + np.cumsum(counts) - counts
-                yield pa.RecordBatch.from_arrays([pa.array(row["doc_ids"], pa.int64()), pa.array(starts), _binaries(ids, counts)], ["doc_id", "start", "ids"])
+                yield pa.RecordBatch.from_arrays([pa.array(row["doc_ids"], pa.int64()), pa.array(starts), binary_column(ids, counts)], ["doc_id", "start", "ids"])
 
     return chunks.join(index, ["shard", "chunk"]).select("n_ids", "doc_lengths", "doc_ids", "planes", "start").mapInArrow(run, "doc_id long, start long, ids binary")
 

@@ -118,3 +118,9 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
         data = data[index]
     values = _BYTE_VALUE[data] * _position_factors(longest)[place]
     return mix(np.add.reduceat(values, slots) + lengths.astype(np.uint64) * _GOLDEN)
+
+
+def binary_column(data: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """A binary column whose rows take ``counts`` values each from ``data``."""
+    offsets = np.concatenate([[0], np.cumsum(counts)]) * data.itemsize
+    return pa.Array.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))]).cast(pa.binary())
