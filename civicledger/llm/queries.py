@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicledger.llm import language, lines, mixing, substrings, tokens, vectors
+from civicledger.llm import language, likelihood, lines, mixing, substrings, tokens, vectors
 from civicledger.llm.ngram_join import Similarity, similar_groups
 
 
@@ -66,3 +66,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without runs of thirteen words that an earlier document has too."""
     return substrings.repeat_report(documents(spark, folder))
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a unigram model with subword spellings."""
+    return likelihood.likelihood_report(documents(spark, folder), byte_level_tokenizer())
