@@ -12,10 +12,12 @@ taken by blocks of columns, and only where a pair can still reach the threshold:
 * For these pairs, overlaps are accumulated block by block. A pair is discarded
   as soon as it differs in more n-grams than its sizes allow.
 
-Documents with equal sets are one node. Within a large group of near copies,
-each document is first compared with the most central document of its block.
-Pairs that this links, directly or through others, need no comparison of their
-own. All remaining pairs are then compared, so the components are exact.
+Documents with equal sets are one node. Each document is first compared with
+the most central document of its block. Pairs that this links, directly or
+through others, need no comparison of their own. Other pairs near the same
+centre are compared by what sets them apart from it, and pairs far from it by
+their whole sets, unless their distances from it already rule them out. So the
+components are exact, and a large group of near copies isn't spelled out in pairs.
 """
 
 from __future__ import annotations
@@ -25,15 +27,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicledger.llm.words import LOWER, TextBlock, hash_spans, mix, random_words, rows_of, split_words, text_blocks
+from civicledger.llm.vectors import smallest_linked
 from civicledger.operators.graph import connected_components
 from civicledger.session import store
 
 LARGEST_SET = 1 << 40
 PRODUCT_BLOCKS = 8
+NEAR = 3  # times the permitted difference within which a document is near its centre
+STAR_ROWS = 2048
+GROUP_ROWS = 8192
 SETS_SCHEMA = "doc_id long, n_shingles long, mark_a long, mark_b long, blocks array<long>"
 _FACTORS = random_words(64, 3) | np.uint64(1)
 _SALT = random_words(8, 4)
@@ -49,6 +55,14 @@ class Similarity(NamedTuple):
         """Most n-grams in which two sets of ``total`` members together may differ."""
         return total * (100 - self.percent) // (100 + self.percent)
 
+    def similar(self, total: np.ndarray, differing: np.ndarray) -> np.ndarray:
+        """Whether sets with ``total`` members together that differ in so many reach the similarity."""
+        return (total > 0) & (100 * (total - differing) >= self.percent * (total + differing))
+
+    def reach(self, size: np.ndarray) -> np.ndarray:
+        """In how many n-grams a set of this size may differ from one of equal size."""
+        return 2 * size * (100 - self.percent) / (100 + self.percent)
+
     def size_classes(self) -> np.ndarray:
         """Lower bounds of size classes such that similar sets lie in one class or in neighbouring ones."""
         bounds = [1]
@@ -146,6 +160,18 @@ def document_sets(docs: DataFrame, rule: Similarity) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, SETS_SCHEMA)
 
 
+def _set_pairs(batch: pa.RecordBatch, rule: Similarity) -> Iterator[tuple]:
+    """The sets of the texts in columns 2 and 3, laid together as (row, hash), with the first one's size and the total."""
+    for block in text_blocks(batch.column(2)):
+        n = len(block.offsets) - 1
+        sets = [shingle_sets(block, rule.words)]
+        for other in text_blocks(batch.column(3).slice(block.first, n)):
+            row, hashes = shingle_sets(other, rule.words)
+            sets.append((row + other.first, hashes))
+        row, hashes = (np.concatenate(x) for x in zip(*sets, strict=True))
+        yield block, row, hashes, np.bincount(sets[0][0], minlength=n), np.bincount(row, minlength=n)
+
+
 def similar_pairs(pairs: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
     """The ``pairs(src, dst)`` of documents that reach the similarity, by accumulated overlap."""
     texts = docs.select(F.col("doc_id").cast("long").alias("_id"), "text")
@@ -156,14 +182,8 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, rule: Similarity) -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch.column(2)):
-                n = len(block.offsets) - 1
-                sets = [shingle_sets(block, rule.words)]
-                for other in text_blocks(batch.column(3).slice(block.first, n)):
-                    row, hashes = shingle_sets(other, rule.words)
-                    sets.append((row + other.first, hashes))
-                row, hashes = (np.concatenate(x) for x in zip(*sets, strict=True))
-                total = np.bincount(row, minlength=n)
+            for block, row, hashes, size, total in _set_pairs(batch, rule):
+                n = len(size)
                 allowed = rule.differing(total)
                 overlap, seen = np.zeros(n, np.int64), np.zeros(n, np.int64)
                 column = (hashes >> np.uint64(61)).astype(np.int64)
@@ -176,7 +196,7 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, rule: Similarity) -> DataFr
                     overlap += np.bincount(r[1:][(r[1:] == r[:-1]) & (h[1:] == h[:-1])], minlength=n)
                     seen += np.bincount(r, minlength=n)
                     alive &= seen - 2 * overlap <= allowed
-                alive &= 100 * overlap >= rule.percent * (total - overlap)
+                alive &= rule.similar(total, total - 2 * overlap)
                 keep = pa.array(alive)
                 yield pa.RecordBatch.from_arrays([batch.column(i).slice(block.first, n).filter(keep) for i in (0, 1)], ["src", "dst"])
 
@@ -184,6 +204,84 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, rule: Similarity) -> DataFr
 
 
 
+def _star(pairs: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
+    """Compare documents with their centre: set size, number of differing n-grams, and these n-grams if they are few."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("_id"), "text")
+    both = (
+        pairs.join(texts, F.col("doc_id") == F.col("_id")).select("doc_id", "centre", F.col("text").alias("one"))
+        .join(texts, F.col("centre") == F.col("_id")).select("doc_id", "centre", "one", F.col("text").alias("other"))
+    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, row, hashes, size, total in _set_pairs(batch, rule):
+                n = len(size)
+                order = np.lexsort((hashes, row))
+                row, hashes = row[order], hashes[order]
+                twice = (row[1:] == row[:-1]) & (hashes[1:] == hashes[:-1])
+                alone = ~(np.append(twice, False) | np.append(False, twice))
+                differing = np.bincount(row[alone], minlength=n)
+                alone &= (differing <= NEAR * rule.reach(size))[row]
+                offsets = np.concatenate([[0], np.cumsum(np.bincount(row[alone], minlength=n))]).astype(np.int32)
+                own = batch.slice(block.first, n)
+                yield pa.RecordBatch.from_arrays(
+                    [own.column(0), own.column(1), pa.array(size), pa.array(differing), pa.array(rule.similar(total, differing)),
+                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes[alone].view(np.int64)))],
+                    ["doc_id", "centre", "size", "differing", "similar", "delta"],
+                )
+
+    return both.mapInArrow(run, "doc_id long, centre long, size long, differing long, similar boolean, delta array<long>")
+
+
+def _near_links(near: DataFrame, rule: Similarity) -> DataFrame:
+    """Links among documents around the same centre, from the n-grams in which each differs from it.
+
+    Two sets A and B differ in |A - C| + |B - C| - 2 |(A - C) & (B - C)| n-grams,
+    where "-" is the symmetric difference with the centre C. So the product is
+    taken over these few n-grams alone. Large stars are cut into row blocks.
+    """
+    members = near.groupBy("centre").agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
+    open_ = store(near.join(members.where("low < high").select("centre", "n"), "centre"), "llm", "ngram_near")
+    groups = open_.count() // GROUP_ROWS + 1
+    cuts = F.ceil(F.col("n") / F.lit(STAR_ROWS)).cast("int")
+    own, other = F.pmod(F.xxhash64("doc_id"), "cuts").cast("int"), F.explode(F.sequence(F.lit(0), F.col("cuts") - 1))
+    blocks = open_.withColumn("cuts", cuts).withColumn("own", own).withColumn("other", other)
+    blocks = blocks.select(
+        F.pmod(F.xxhash64("centre"), F.lit(groups)).alias("part"), F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+        "centre", "doc_id", "label", "size", "differing", "delta",
+    )
+
+    def product(table: pa.Table) -> pa.Table:
+        table = table.sort_by("centre").combine_chunks()
+        centre, doc, label, size, differing = (table.column(c).to_numpy() for c in ("centre", "doc_id", "label", "size", "differing"))
+        lists = table.column("delta").combine_chunks()
+        lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
+        counts, flat = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(centre)) + 1).tolist(), len(centre)]
+        first = np.concatenate([[0], np.cumsum(counts)])
+        found = []
+        for a, b in zip(edges, edges[1:], strict=False):
+            if b - a < 2 or (label[a:b] == label[a]).all():
+                continue
+            member, grams = np.repeat(np.arange(b - a), counts[a:b]), flat[first[a] : first[b]]
+            order = np.argsort(grams, kind="stable")
+            member, grams = member[order], grams[order]
+            cut = np.flatnonzero(np.diff(grams)) + 1
+            overlap = np.zeros((b - a, b - a), np.int32)
+            for low, high in zip(np.append(0, cut), np.append(cut, len(grams)), strict=True):
+                if high - low > 1:
+                    overlap[np.ix_(member[low:high], member[low:high])] += 1
+            apart = differing[a:b, None] + differing[a:b] - 2 * overlap
+            one, two = np.nonzero(rule.similar(size[a:b, None] + size[a:b], apart) & (label[a:b, None] < label[a:b]))
+            root = smallest_linked(one, two, b - a)
+            moved = np.flatnonzero(root != np.arange(b - a))
+            found.append((doc[a:b][moved], doc[a:b][root[moved]]))
+        parts = zip(*found, strict=True) if found else ([np.zeros(0, np.int64)],) * 2
+        return pa.table([pa.array(np.concatenate(x)) for x in parts], ["src", "dst"])
+
+    return blocks.groupBy("part", "i", "j").applyInArrow(product, "src long, dst long")
+
+
 def similar_groups(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every document.
 
@@ -192,7 +290,6 @@ def similar_groups(docs: DataFrame, rule: Similarity = Similarity()) -> DataFram
     case. Documents without words are linked with nothing. Rows with a NULL id
     are left out, and rows that repeat an id count once, with one of their texts.
     """
-    spark = docs.sparkSession
     sets = store(document_sets(docs.where("doc_id is not null"), rule), "llm", "ngram_sets")
     equal = sets.where("n_shingles > 0").groupBy("n_shingles", "mark_a", "mark_b").agg(F.min("doc_id").alias("node"))
     known = sets.select("doc_id", "n_shingles", "mark_a", "mark_b")
@@ -207,22 +304,29 @@ def similar_groups(docs: DataFrame, rule: Similarity = Similarity()) -> DataFram
 
     weight = met.groupBy("doc_id").agg(F.sum("n").alias("weight"))
     central = met.join(weight, "doc_id").groupBy("mark").agg(F.max(F.struct("weight", "doc_id")).alias("top"))
-    stars = met.join(central.select("mark", F.col("top.doc_id").alias("centre")), "mark").where("doc_id != centre")
-    tried = store(stars.select(F.least("doc_id", "centre").alias("src"), F.greatest("doc_id", "centre").alias("dst")).distinct(), "llm", "ngram_pairs")
-    links = store(similar_pairs(tried, docs, rule), "llm", "ngram_links")
+    met = store(met.join(central.select("mark", F.col("top.doc_id").alias("centre")), "mark").where("doc_id != centre").select("mark", "doc_id", "centre"), "llm", "ngram_stars")
+    star = store(_star(met.select("doc_id", "centre").distinct(), docs, rule), "llm", "ngram_compared")
+    links = star.where("similar").select(F.col("doc_id").alias("src"), F.col("centre").alias("dst"))
     groups = connected_components(links)
 
-    # Pairs that share a block but are not linked yet.
-    labelled = met.join(groups, F.col("doc_id") == F.col("node"), "left").select("mark", "doc_id", F.coalesce("component", "doc_id").alias("label"))
-    mixed = labelled.groupBy("mark").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("mark")
-    open_ = store(labelled.join(mixed, "mark"), "llm", "ngram_open")
-    if not open_.isEmpty():
-        a, b = open_.alias("a"), open_.alias("b")
-        left = a.join(b, (F.col("a.mark") == F.col("b.mark")) & (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.label") != F.col("b.label")))
-        left = left.select(F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst")).distinct().join(tried, ["src", "dst"], "left_anti")
-        more = store(similar_pairs(store(left, "llm", "ngram_pairs"), docs, rule), "llm", "ngram_links")
-        if not more.isEmpty():
-            groups = connected_components(links.unionByName(more))
+    # What is left are pairs around one centre that this does not link yet.
+    labelled = star.join(groups, F.col("doc_id") == F.col("node"), "left").withColumn("label", F.coalesce("component", "doc_id"))
+    distance = F.col("differing") / F.lit(rule.reach(1)) / F.col("size")
+    near = store(_near_links(labelled.where(distance <= NEAR), rule), "llm", "ngram_links")
+    far = labelled.where(distance > NEAR * rule.percent / 100 - 1).select("doc_id", "centre", "label", "size", "differing", (distance > NEAR).alias("far"))
+    far = store(met.join(far, ["doc_id", "centre"]), "llm", "ngram_far")
+    a, b = far.alias("a"), far.alias("b")
+    apart = F.abs(F.col("a.differing") - F.col("b.differing"))
+    total = F.col("a.size") + F.col("b.size")
+    left = a.join(
+        b,
+        (F.col("a.mark") == F.col("b.mark")) & (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.label") != F.col("b.label"))
+        & (F.col("a.far") | F.col("b.far")) & (apart * (100 + rule.percent) <= total * (100 - rule.percent)),
+    )
+    left = store(left.select(F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst")).distinct(), "llm", "ngram_pairs")
+    more = store(near.unionByName(similar_pairs(left, docs, rule)), "llm", "ngram_links")
+    if not more.isEmpty():
+        groups = connected_components(links.unionByName(more))
 
     found = nodes.join(groups.select(F.col("node").alias("_node"), "component"), F.col("node") == F.col("_node"), "left")
     found = found.select("doc_id", "n_shingles", "node", F.coalesce("component", "node").alias("component_id"))
