@@ -81,7 +81,7 @@ class Lattice:
                     slot = hashes * salt >> np.uint64(64 - SLOT_BITS)
                     words = np.flatnonzero(keys[slot] == hashes)
                     if len(words):
-                        yield j, k, words, values[slot[words]]
+                        yield j, k, words.astype(np.int32), values[slot[words]]
 
     def spell(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Natural log probability of each word's spelling; words of similar length advance side by side."""

@@ -31,9 +31,20 @@ from civicledger.session import store
 SHARD_BYTES = 4 << 20
 ORDERED_SYMBOLS = 16  # longest window that an index can look up, plus one
 _FACTORS = random_words(64, 5) | np.uint64(1)
+_BELOW = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
 SEGMENTS = "shard long, settled boolean, docs binary, starts binary, windows binary, symbols binary, prints binary"
 
 
+def _sort_by_two(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Order by ``first``, then ``second``, which only has to be looked at where ``first`` repeats."""
+    order = np.argsort(first)
+    same = first[order[1:]] == first[order[:-1]]
+    tied = np.flatnonzero(np.append(same, False) | np.append(False, same))
+    part = order[tied]
+    order[tied] = part[np.lexsort((second[part], first[part]))]
+    return order
+
+
 class FMIndex:
     """Backward search over a cyclic text of byte symbols, for patterns shorter than ``ORDERED_SYMBOLS``."""
 
@@ -43,19 +54,19 @@ class FMIndex:
         keys = wide.astype(np.uint64)
         for size in (1, 2, 4):
             keys = keys[:-size] << np.uint64(8 * size) | keys[size:]
-        order = np.lexsort((keys[8 : 8 + n], keys[:n]))
-        self.pairs = np.concatenate([[0], np.cumsum(np.bincount((keys[:n] >> np.uint64(48)).astype(np.int64), minlength=1 << 16))])
+        order = _sort_by_two(keys[:n], keys[8 : 8 + n])
+        self.pairs = np.concatenate([[0], np.cumsum(np.bincount((keys[:n] >> np.uint64(48)).astype(np.int64), minlength=1 << 16))]).astype(np.int32)
         self.first = self.pairs[:: 1 << 8]
         column = text[order - 1]
         self.levels = []
-        start = np.zeros(256, np.int64)
-        symbols = np.arange(256)
+        start = np.zeros(256, np.int32)
+        symbols = np.arange(256).astype(np.uint8)
         for bit in range(7, -1, -1):
             ones = (column >> bit & 1).astype(bool)
             packed = np.packbits(ones, bitorder="little")
             packed = np.concatenate([packed, np.zeros(-len(packed) % 8 + 8, np.uint8)]).view(np.uint64)
             before = np.concatenate([[0], np.cumsum(np.bitwise_count(packed))[:-1]]).astype(np.int32)
-            self.levels.append((bit, packed, before, n - int(ones.sum())))
+            self.levels.append((np.uint8(1 << bit), packed, before, np.int32(n - int(ones.sum()))))
             start = self._down(self.levels[-1], start, symbols)
             column = np.concatenate([column[~ones], column[ones]])
         self.start = start
@@ -64,9 +75,8 @@ class FMIndex:
     def _down(level: tuple, at: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         bit, packed, before, zeros = level
         word = at >> 6
-        below = (np.uint64(1) << (at & 63).astype(np.uint64)) - np.uint64(1)
-        ones = before[word] + np.bitwise_count(packed[word] & below)
-        return np.where(symbols >> bit & 1, zeros + ones, at - ones)
+        ones = before[word] + np.bitwise_count(packed[word] & _BELOW[at & 63])
+        return np.where((symbols & bit).astype(bool), zeros + ones, at - ones)
 
     def extend(self, symbols: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The intervals of the patterns with one more symbol in front."""
@@ -83,9 +93,8 @@ class FMIndex:
         once, counted from its end), and the patterns found in full more than
         once with the place of their interval.
         """
-        symbols = text.astype(np.int64)
         open_ = np.arange(len(at))
-        pair = symbols[at + length - 2] << 8 | symbols[at + length - 1]
+        pair = text[at + length - 2].astype(np.int64) << 8 | text[at + length - 1]
         low, high = self.pairs[pair], self.pairs[pair + 1]
         reached = np.full(len(at), 1)
         for k in range(length - 3, -2, -1):
@@ -93,7 +102,7 @@ class FMIndex:
             open_, low, high = open_[more], low[more], high[more]
             reached[open_] = length - 2 - k
             if k >= 0:
-                low, high = self.extend(symbols[at[open_] + k], low, high)
+                low, high = self.extend(text[at[open_] + k], low, high)
         return reached, open_, low
 
 
