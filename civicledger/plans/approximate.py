@@ -20,6 +20,7 @@ from civicledger.operators.sampling import smallest_per_stratum
 from civicledger.plans.gold import TOTAL
 from civicledger.plans.spending import deputy_lookup
 from civicledger.plans.warehouse import Warehouse
+from civicledger.session import store
 from civicledger.sources import tables
 
 # Relative rank error of the quantile summaries is 1 / accuracy.
@@ -106,9 +107,9 @@ def deputy_spending_clusters(
 ) -> DataFrame:
     """Spending profiles: k-means over each deputy's shares by expense type.
 
-    Features are the deputy's share of total per expense type (one column per
-    type, a small fixed set), so profiles compare how deputies spend, not how
-    much. Clustering runs in Spark ML on the per-deputy rows.
+    Features are the deputy's share of total per expense type (one numbered
+    column per type, a small fixed set), so profiles compare how deputies spend,
+    not how much. Clustering runs in Spark ML on the per-deputy rows.
     """
     w = Warehouse(spark, root)
     per_type = (
@@ -118,11 +119,11 @@ def deputy_spending_clusters(
     )
     total = F.sum("amount").over(Window.partitionBy("deputy_id"))
     shares = per_type.withColumn("share", F.col("amount").cast("double") / total.cast("double"))
-    wide = shares.groupBy("deputy_id").pivot("expense_type").agg(F.first("share")).na.fill(0.0)
-    features = [c for c in wide.columns if c != "deputy_id"]
-    # One row per deputy: k-means passes over it once per iteration, so it is
-    # kept in executor storage while the model is fitted and applied.
-    assembled = VectorAssembler(inputCols=features, outputCol="features").transform(wide).persist()
+    wide = shares.groupBy("deputy_id").pivot("expense_type").agg(F.first("share"))
+    features = [f"share_{i}" for i in range(len(wide.columns) - 1)]
+    wide = wide.toDF("deputy_id", *features).na.fill(0.0)
+    # k-means passes over the one row per deputy in every iteration.
+    assembled = store(VectorAssembler(inputCols=features, outputCol="features").transform(wide), "spending_shares")
     kmeans = KMeans(k=profiles, seed=seed, maxIter=10, featuresCol="features", predictionCol="profile")
     labelled = kmeans.fit(assembled).transform(assembled).select("deputy_id", "profile")
     top = shares.withColumn(
@@ -158,30 +159,33 @@ def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
 def claim_outlier_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score each fact by how unusual it is for its deputy and expense type.
 
-    Three parts, each in [0, 1]-ish units and summed:
+    Three parts are added up:
 
-    * amount: distance of log(amount) from the group's mean, in standard
-      deviations (capped at 5, divided by 5);
+    * amount: the distance ``z`` of log(amount) from the group's mean, in standard
+      deviations, as ``z / (1 + z)``, which keeps growing however extreme a claim is;
     * supplier: one minus the supplier's share of the group's facts, so a
       supplier the deputy rarely uses for that type scores high;
     * timing: 1 when the claim was first recorded more than 90 days after its
       document date, plus 0.5 when the document is dated on a weekend.
 
-    Group statistics are partial aggregates joined back on the group keys.
+    Facts are counted and summed per group and supplier. The group's figures
+    come from that table, so the facts are joined once, with unique keys.
     """
     fact = Warehouse(spark, root).fct_expenses
     keys = ["deputy_id", "expense_type"]
     logged = fact.withColumn("_log", F.log(F.col("gross_amount").cast("double")))
-    stats = logged.groupBy(*keys).agg(
-        F.avg("_log").alias("_mean"),
-        F.stddev_pop("_log").alias("_sd"),
-        F.count(F.lit(1)).alias("_n"),
+    suppliers = logged.groupBy(*keys, "supplier_tax_id").agg(
+        F.count(F.lit(1)).alias("_m"), F.sum("_log").alias("_sum"), F.sum(F.col("_log") * F.col("_log")).alias("_squares")
     )
-    suppliers = logged.groupBy(*keys, "supplier_tax_id").agg(F.count(F.lit(1)).alias("_m"))
-    joined = _join_null_safe(_join_null_safe(logged, stats, keys), suppliers, [*keys, "supplier_tax_id"])
-    z = F.when(F.col("_sd") > 0, F.abs(F.col("_log") - F.col("_mean")) / F.col("_sd")).otherwise(0.0)
+    group = Window.partitionBy(*keys)
+    n = F.sum("_m").over(group)
+    mean = F.sum("_sum").over(group) / n
+    spread = F.greatest(F.sum("_squares").over(group) / n - mean * mean, F.lit(0.0))
+    figures = suppliers.select(*keys, "supplier_tax_id", "_m", n.alias("_n"), mean.alias("_mean"), F.sqrt(spread).alias("_sd"))
+    joined = _join_null_safe(logged, figures, [*keys, "supplier_tax_id"])
+    z = F.when(F.col("_sd") > 1e-6, F.abs(F.col("_log") - F.col("_mean")) / F.col("_sd")).otherwise(0.0)
     lag = F.datediff(F.to_date("processed_at"), F.to_date("expense_date"))
-    amount_part = F.least(z, F.lit(5.0)) / 5.0
+    amount_part = z / (1 + z)
     supplier_part = 1.0 - F.coalesce(F.col("_m") / F.col("_n"), F.lit(0.0))
     timing_part = F.when(lag > 90, 1.0).otherwise(0.0) + F.when(
         F.dayofweek("expense_date").isin(1, 7), 0.5

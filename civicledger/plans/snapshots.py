@@ -14,6 +14,8 @@ NULLs last.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +23,10 @@ from civicledger import schemas
 from civicledger.functions import key_text, run_ts_of, surrogate_key
 from civicledger.operators import scd2
 from civicledger.operators.dedup import ascending_nulls_last, first_per_key
-from civicledger.session import dataset_folder, use_utc
+from civicledger.session import dataset_folder, use_utc, write_table
 from civicledger.sources import tables
 from civicledger.sources.history_store import HistoryStore
+from civicledger.sources.inputs import first_change, input_files, input_mark
 
 ROSTER_COLUMNS = schemas.names(schemas.ROSTER)
 CLAIM_COLUMNS = schemas.names(schemas.CLAIMS)
@@ -116,41 +119,48 @@ def fold_deputy_history(history: DataFrame | None, roster: DataFrame) -> DataFra
     )
 
 
-def last_date(batches: DataFrame) -> str | None:
-    """The newest ingestion date of landed batches (reads the date columns only)."""
-    return batches.select(F.max(batch_date(batches))).first()[0]
-
-
 def later_than(batches: DataFrame, history: DataFrame) -> DataFrame:
     """Batches of dates after every ``valid_from`` and ``valid_to`` of ``history``."""
     last = history.select(F.coalesce(scd2.last_applied(history), scd2.epoch_start())).scalar()
     return with_run_ts(batches).where(F.col(scd2.RUN_TS) > last).drop(scd2.RUN_TS)
 
 
+def history_before(history: DataFrame, date: str) -> DataFrame:
+    """The history as the last run before ``date`` left it."""
+    run = F.lit(date).cast("timestamp")
+    return scd2.history_as_of(history, run - F.expr("interval 1 microsecond"))
+
+
 def current_history(
-    store: HistoryStore,
-    initial: DataFrame | None,
-    batches: DataFrame,
-    fold,
-    newest: str | None = None,
+    store: HistoryStore, root: str, batches: DataFrame, fold, initial: DataFrame | None = None, names: tuple[str, ...] = ()
 ) -> DataFrame:
-    """The stored history brought up to the last landed date.
+    """The stored history, brought up to date with its input.
 
-    Starts from the newest stored generation, or from ``initial`` when the
-    store is empty, and folds in only the batches landed after it, publishing
-    the result as a generation named by the last date. When the store is
-    already current its generation is read back unchanged. ``newest``, the
-    last landed date, is computed from the batches when not given.
+    ``names`` are the tables under ``root`` that the history derives from. If
+    none of their files changed since the last write, that is read back. If some
+    did, the history is cut back to before the earliest date they hold, and the
+    batches from there on are folded in again. A change to ``initial``, the
+    history to start from, rebuilds everything.
     """
-    newest = newest if newest is not None else last_date(batches)
-    if newest is None:
-        return fold(initial, batches)
-    generation = store.latest_generation()
-    if generation is not None and generation >= newest:
-        return store.read(generation)
-    state = store.read(generation) if generation is not None else initial
-    todo = batches if state is None else later_than(batches, state)
-    return store.publish(fold(state, todo), newest)
+    spark = store.spark
+    inputs = input_mark(spark, [tables.table_path(root, n) for n in names])
+    known = store.newest_write()
+    if known is not None and known.inputs == inputs:
+        return store.read(known.generation)
+    files = input_files(batches, batch_date(batches))
+    if initial is not None:
+        files = files.unionByName(input_files(initial, F.lit("")))
+    files_path = f"{store.root}/inputs/{uuid.uuid4().hex}"
+    files = write_table(files, files_path)
+    newest = files.agg(F.max("last_date")).first()[0] or ""
+    state, todo = initial, batches if initial is None else later_than(batches, initial)
+    if known is not None and known.files is not None:
+        changed = first_change(spark.read.schema(files.schema).parquet(known.files), files)
+        covered = initial is not None and later_than(batches, initial).where(batch_date(batches) < (changed or "")).isEmpty()
+        if changed and not covered:
+            state = history_before(store.read(known.generation), changed)
+            todo = todo.where(batch_date(todo) >= changed)
+    return store.publish(fold(state, todo), newest, inputs, files_path)
 
 
 def deputy_store(spark: SparkSession, root: str, name: str = "deputy_history") -> HistoryStore:
@@ -161,21 +171,22 @@ def claim_store(spark: SparkSession, root: str, name: str = "claim_history") ->
     return HistoryStore(spark, dataset_folder(spark, root, name), schemas.CLAIM_HISTORY)
 
 
-def stored_deputy_history(spark: SparkSession, root: str, newest: str | None = None) -> DataFrame:
+def stored_deputy_history(spark: SparkSession, root: str) -> DataFrame:
     """The stored deputy history continued with every roster batch landed since."""
     return current_history(
         deputy_store(spark, root),
-        tables.deputy_history(spark, root),
+        root,
         tables.roster_batches(spark, root),
         fold_deputy_history,
-        newest,
+        tables.deputy_history(spark, root),
+        ("roster_batches", "deputy_history"),
     )
 
 
-def stored_claim_history(spark: SparkSession, root: str, newest: str | None = None) -> DataFrame:
-    """The claims history over every landed claims batch, stored per last date."""
+def stored_claim_history(spark: SparkSession, root: str) -> DataFrame:
+    """The claims history over every landed claims batch."""
     return current_history(
-        claim_store(spark, root), None, tables.claim_batches(spark, root), fold_claim_history, newest
+        claim_store(spark, root), root, tables.claim_batches(spark, root), fold_claim_history, names=("claim_batches",)
     )
 
 
@@ -184,9 +195,10 @@ def snapshot_deputies(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     return current_history(
         deputy_store(spark, root, "deputy_history_rebuilt"),
-        None,
+        root,
         tables.roster_batches(spark, root),
         fold_deputy_history,
+        names=("roster_batches",),
     )
 
 

@@ -42,8 +42,11 @@ def top_suppliers(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
         F.sum("claims").alias("claims"),
         F.count("deputy_id").alias("deputies"),
     )
+    ranked = totals.orderBy(F.col("total_amount").desc(), F.col("supplier_tax_id").asc()).limit(k)
+    # Names are counted for these few suppliers only.
     names = (
-        fact.where(F.col("supplier_name").isNotNull())
+        fact.join(F.broadcast(ranked.select("supplier_tax_id")), "supplier_tax_id")
+        .where(F.col("supplier_name").isNotNull())
         .groupBy("supplier_tax_id", "supplier_name")
         .agg(_count().alias("uses"))
         .groupBy("supplier_tax_id")
@@ -53,7 +56,6 @@ def top_suppliers(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
             )
         )
     )
-    ranked = totals.orderBy(F.col("total_amount").desc(), F.col("supplier_tax_id").asc()).limit(k)
     return ranked.join(names, "supplier_tax_id", "left").select(
         "supplier_tax_id", "supplier_name", "total_amount", "claims", "deputies"
     )
@@ -105,12 +107,12 @@ def supplier_reach(spark: SparkSession, root: str) -> DataFrame:
 def _names_per_tax_id(claims: DataFrame) -> DataFrame:
     """Per tax id: its distinct raw names and their normalized forms.
 
-    Names are gathered map-side and shuffled once; normalization then runs on
-    each tax id's small array in place, once per distinct name, with no
-    regrouping.
+    Repeats are dropped first, spread by tax id and name, so that even a tax id
+    under which very many suppliers are entered brings each name only once.
     """
+    pairs = claims.where(F.col("cnpjCpfFornecedor").isNotNull() & F.col("nomeFornecedor").isNotNull())
     grouped = (
-        claims.where(F.col("cnpjCpfFornecedor").isNotNull() & F.col("nomeFornecedor").isNotNull())
+        pairs.select("cnpjCpfFornecedor", "nomeFornecedor").distinct()
         .groupBy(F.col("cnpjCpfFornecedor").alias("supplier_tax_id"))
         .agg(F.collect_set("nomeFornecedor").alias("raw_names"))
     )

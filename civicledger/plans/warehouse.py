@@ -1,10 +1,11 @@
 """The model chain over one folder of landed tables.
 
 ``Warehouse`` wires the histories, staging, silver and gold models together.
-By default the two histories and the silver tables are *stored*: computed
-once per last landed date, published under the shared folder, and read back
-by every later report over the same folder, so a report scans the compact
-fact table instead of re-deriving the history from every raw batch. With
+By default the two histories and the silver tables are *stored*: computed once
+for the files they derive from, published under the shared folder, and read
+back by every later report over the same folder, so a report scans the compact
+fact table instead of re-deriving the history from every raw batch. When a
+landed file is added or changed, the next report brings them up to date. With
 ``stored=False`` everything stays a lazy plan over the raw batches.
 
 The deputy history is the stored ``deputy_history`` continued with the
@@ -28,6 +29,7 @@ from civicledger.plans import gold, models, snapshots
 from civicledger.session import dataset_folder, use_utc
 from civicledger.sources import tables
 from civicledger.sources.history_store import HistoryStore
+from civicledger.sources.inputs import input_mark
 from civicledger.sources.tables import read_table
 
 FCT_STORE = "fct_expenses"
@@ -63,29 +65,17 @@ class Warehouse:
     def claim_batches(self) -> DataFrame:
         return tables.claim_batches(self.spark, self.root)
 
-    @cached_property
-    def last_roster_date(self) -> str | None:
-        return snapshots.last_date(self.roster_batches)
-
-    @cached_property
-    def last_claims_date(self) -> str | None:
-        return snapshots.last_date(self.claim_batches)
-
     @cached_property
     def deputy_history(self) -> DataFrame:
         if self.stored:
-            return self._at(
-                snapshots.stored_deputy_history(self.spark, self.root, self.last_roster_date)
-            )
+            return self._at(snapshots.stored_deputy_history(self.spark, self.root))
         stored = read_table(self.spark, self.root, "deputy_history")
         return self._at(snapshots.resume_deputy_history(stored, self.roster_batches))
 
     @cached_property
     def claim_history(self) -> DataFrame:
         if self.stored:
-            return self._at(
-                snapshots.stored_claim_history(self.spark, self.root, self.last_claims_date)
-            )
+            return self._at(snapshots.stored_claim_history(self.spark, self.root))
         return self._at(snapshots.build_claim_history(self.claim_batches))
 
     @cached_property
@@ -96,25 +86,23 @@ class Warehouse:
     def stg_expenses(self) -> DataFrame:
         return models.stg_expenses(self.claim_history)
 
-    def _silver(self, name: str, schema, generation: str | None, compute) -> DataFrame:
-        """A silver table stored per last landed date of the batches it derives from."""
+    def _silver(self, name: str, schema, inputs: list[str], compute) -> DataFrame:
+        """A silver table, stored for the state of the landed tables it derives from."""
         if not self.stored or self.as_of is not None:
             return compute()
-        if generation is None:
-            return compute()
         store = HistoryStore(self.spark, dataset_folder(self.spark, self.root, name), schema)
-        table = store.read(generation) if store.has_generation(generation) else store.publish(
-            compute(), generation
-        )
+        generation = input_mark(self.spark, [tables.table_path(self.root, n) for n in inputs])
+        if not store.has_generation(generation):
+            store.publish(compute(), generation)
         self.stored_paths[name] = store.path_of(generation)
-        return table
+        return store.read(generation)
 
     @cached_property
     def dim_deputies(self) -> DataFrame:
         return self._silver(
             DIM_STORE,
             models.DIM_SCHEMA,
-            self.last_roster_date,
+            ["roster_batches", "deputy_history"],
             lambda: models.dim_deputies(self.stg_deputies),
         )
 
@@ -123,7 +111,7 @@ class Warehouse:
         return self._silver(
             FCT_STORE,
             models.FCT_SCHEMA,
-            self.last_claims_date,
+            ["claim_batches"],
             lambda: models.fct_expenses(self.stg_expenses),
         )
 

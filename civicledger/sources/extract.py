@@ -15,6 +15,8 @@ second time.
 from __future__ import annotations
 
 import datetime as dt
+import urllib.error
+import urllib.request
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 
@@ -27,8 +29,24 @@ from civicledger.sources import api
 
 Transport = Callable[[str], tuple[int, str]]
 
-# Default number of deputies whose claims one run fetches; None lifts the cap.
-DEFAULT_PARENT_LIMIT = 10
+
+class HttpTransport:
+    """GET over HTTP. A request without an answer counts as status 503, so one lost request doesn't end a run."""
+
+    def __init__(self, timeout: float = 60, opener=None):
+        self.timeout = timeout
+        self.opener = opener
+
+    def __call__(self, url: str) -> tuple[int, str]:
+        opener = self.opener or urllib.request.urlopen
+        request = urllib.request.Request(url, headers={"Accept": "application/json"})
+        try:
+            with opener(request, timeout=self.timeout) as response:
+                return response.status, response.read().decode("utf-8", errors="replace")
+        except urllib.error.HTTPError as refused:
+            return refused.code, refused.read().decode("utf-8", errors="replace")
+        except OSError as lost:
+            return 503, str(lost)
 
 
 class ReplayTransport:
@@ -90,7 +108,7 @@ def roster_positions(responses: DataFrame) -> DataFrame:
     ).select("pos", F.col("rec.id").alias("id"))
 
 
-def limit_parents(positions: DataFrame, limit: int | None = DEFAULT_PARENT_LIMIT) -> DataFrame:
+def limit_parents(positions: DataFrame, limit: int | None = None) -> DataFrame:
     """The first ``limit`` deputies in response order (all when ``limit`` is None)."""
     ordered = positions.orderBy("pos")
     return ordered if limit is None else ordered.limit(limit)
@@ -116,7 +134,7 @@ def extract_run(
     claims_url_template: str,
     year: int,
     raw_path: str,
-    limit: int | None = DEFAULT_PARENT_LIMIT,
+    limit: int | None = None,
     concurrency: int = 8,
 ) -> DataFrame:
     """Fetch one run's roster and claims and store the raw responses.

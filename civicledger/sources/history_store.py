@@ -2,12 +2,11 @@
 
 Plain Parquet has no ``MERGE`` and cannot overwrite a table that the same
 plan reads, so each run writes a whole new *generation* of the table into a
-fresh folder and then appends one line to a manifest. Readers take the newest
-generation listed in the manifest, so a run that dies before the manifest
-line is never seen, and two writers of the same generation each write their
-own folder and both stay readable. Generations are named by what they cover
-(the last ingestion date, or a streaming epoch), so a rerun over the same
-input publishes an equivalent generation.
+fresh folder and then appends one line to a manifest. A run that dies before the
+manifest line is never seen. Generations are named by what they cover (the last
+ingestion date, or a streaming epoch). One that is written again, because its
+input changed, replaces the earlier write: manifest lines carry the time of
+writing, and readers take the latest line of a generation.
 
 A table format with transactions could take over the write without changing
 the callers.
@@ -15,7 +14,9 @@ the callers.
 
 from __future__ import annotations
 
+import time
 import uuid
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +27,23 @@ _MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("generation", T.StringType()),
         T.StructField("path", T.StringType()),
+        T.StructField("written", T.LongType()),
+        T.StructField("inputs", T.StringType()),
+        T.StructField("files", T.StringType()),
     ]
 )
 
 
+class Write(NamedTuple):
+    """One manifest line. ``inputs`` identifies what was read, ``files`` is the folder that lists it."""
+
+    generation: str
+    path: str
+    written: int
+    inputs: str | None = None
+    files: str | None = None
+
+
 class HistoryStore:
     """Generations of one table under ``root``, published through a manifest."""
 
@@ -37,7 +51,7 @@ class HistoryStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-        self._known: dict[str, str] | None = None
+        self._known: dict[str, Write] | None = None
 
     @property
     def manifest_path(self) -> str:
@@ -49,16 +63,17 @@ class HistoryStore:
         except AnalysisException:
             return None
 
-    def generations(self) -> dict[str, str]:
-        """Published generations and their folders (one small row per generation).
+    def generations(self) -> dict[str, Write]:
+        """The latest write of each published generation (one small row per generation).
 
         The manifest is read once per store object; the object's own publishes
         are added as they happen, which is exact for a single writer.
         """
         if self._known is None:
             m = self.manifest()
-            rows = [] if m is None else m.groupBy("generation").agg(F.max("path").alias("path")).collect()
-            self._known = {r["generation"]: r["path"] for r in rows}
+            latest = F.max(F.struct("written", "path", "inputs", "files")).alias("w")
+            rows = [] if m is None else m.groupBy("generation").agg(latest).collect()
+            self._known = {r["generation"]: Write(r["generation"], **r["w"].asDict()) for r in rows}
         return dict(self._known)
 
     def latest_generation(self, before: str | None = None) -> str | None:
@@ -71,7 +86,11 @@ class HistoryStore:
 
     def path_of(self, generation: str) -> str:
         """Folder holding a published generation."""
-        return self.generations()[generation]
+        return self.generations()[generation].path
+
+    def newest_write(self) -> Write | None:
+        """The write published last, whatever it covers."""
+        return max(self.generations().values(), key=lambda w: w.written, default=None)
 
     def read(self, generation: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path_of(generation))
@@ -80,30 +99,22 @@ class HistoryStore:
         g = self.latest_generation()
         return None if g is None else self.read(g)
 
-    def publish(self, table: DataFrame, generation: str) -> DataFrame:
+    def publish(
+        self, table: DataFrame, generation: str, inputs: str | None = None, files: str | None = None
+    ) -> DataFrame:
         """Write ``table`` as ``generation``, then list it in the manifest.
 
         Returns the written generation read back, which also cuts the lineage
         of whatever computed it.
         """
-        path = self.publish_all([(table, generation)])[generation]
-        return self.spark.read.schema(self.schema).parquet(path)
-
-    def publish_all(self, tables: list[tuple[DataFrame, str]]) -> dict[str, str]:
-        """Write several generations, then list them all with one manifest line set.
-
-        Nothing is visible until every write has finished, so a failure part-way
-        publishes none of them and a rerun writes them again.
-        """
-        written = []
-        for table, generation in tables:
-            path = f"{self.root}/generation={generation}/write={uuid.uuid4().hex}"
-            table.select([f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(path)
-            written.append((generation, path))
-        self.spark.createDataFrame(written, _MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(
+        path = f"{self.root}/generation={generation}/write={uuid.uuid4().hex}"
+        table.select([f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(path)
+        before = self.newest_write()
+        written = max(time.time_ns(), before.written + 1 if before else 0)
+        line = Write(generation, path, written, inputs, files)
+        self.spark.createDataFrame([tuple(line)], _MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(
             self.manifest_path
         )
-        if self._known is not None:
-            for generation, path in written:
-                self._known[generation] = max(path, self._known.get(generation, ""))
-        return dict(written)
+        self.generations()
+        self._known[generation] = line
+        return self.spark.read.schema(self.schema).parquet(path)

@@ -2,90 +2,60 @@
 
 The stream is the landing folder of one entity (``year=/month=/day=``
 partitions). Spark's file source reads only files it has not seen, and its
-checkpoint records which files each micro-batch took. Each micro-batch may
-hold several ingestion dates; ``foreachBatch`` applies them in ascending
-order and publishes the history after each date as a generation named by
-the date.
-
-``foreachBatch`` runs at least once per micro-batch, so a date already
-published is skipped, and each date reads the newest generation *before* it.
-A restart thus neither loses nor applies a date twice. A date older than one
-already applied, but not applied itself, cannot be merged in order and stops
-the stream instead of corrupting the history.
+checkpoint records which files each micro-batch took. ``foreachBatch`` folds a
+micro-batch into the stored history and publishes the result once, named by its
+last date. The history after any earlier date is that result cut back to it.
+
+A micro-batch may bring further files of a date already applied, an older date,
+or, after a restart, files it has applied before. The history is then cut back
+to before the earliest of these dates, and the landing folder's batches from
+there on are folded in again. So the result depends on what has landed, not on
+how it was grouped into triggers.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicledger import schemas
-from civicledger.operators import scd2
 from civicledger.plans import snapshots
 from civicledger.sources.history_store import HistoryStore
 
 Fold = Callable[[DataFrame | None, DataFrame], DataFrame]
 
 
-class LateBatchError(RuntimeError):
-    """A landed date arrived after a later date had been applied."""
-
-
 def batch_dates(batch: DataFrame) -> list[str]:
     """Distinct ingestion dates of one micro-batch, ascending (a handful of values)."""
     rows = batch.select(snapshots.batch_date(batch).alias("d")).distinct().collect()
     return sorted(r["d"] for r in rows)
 
 
-def _midnight_utc(date: str) -> dt.datetime:
-    return dt.datetime.fromisoformat(date).replace(tzinfo=dt.timezone.utc)
-
-
-def apply_dates(
+def apply_batch(
     batch: DataFrame,
+    landed: Callable[[], DataFrame],
     store: HistoryStore,
     fold: Fold,
     initial: DataFrame | None = None,
 ) -> None:
-    """Merge each new date of ``batch`` into the stored history, in ascending order.
-
-    The dates not yet published are folded in one pass over the newest stored
-    generation (one shuffle per micro-batch). Because the fold only adds
-    versions and closes open ones at later run times, the history after date
-    ``d`` is that result cut back to ``d``; it is written as generation ``d``,
-    date by date, so each generation equals a merge of the dates one at a
-    time. The micro-batch's generations are listed in the manifest together
-    once all are written, so a restart resumes after the last published date.
+    """Bring the stored history up to date with one micro-batch.
+
+    Dates that ``initial`` covers are skipped. ``landed`` reads the whole landing folder.
     """
-    dates = batch_dates(batch)
-    published = store.generations()
-    todo = [d for d in dates if d not in published]
-    if not todo:
+    keep = (lambda df: df) if initial is None else (lambda df: snapshots.later_than(df, initial))
+    rows = keep(batch)
+    dates = batch_dates(rows)
+    if not dates:
         return
-    newest = max(published, default=None)
-    if newest is not None and newest > todo[0]:
-        raise LateBatchError(f"batch {todo[0]} landed after {newest} was applied")
-    rows = batch.where(snapshots.batch_date(batch).isin(todo))
-    if newest is not None:
-        state = store.read(newest)
-    else:
-        state = initial
-        if state is not None:
-            rows = snapshots.later_than(rows, state)
-    folded = fold(state, rows).persist()
-    try:
-        store.publish_all(
-            [
-                (scd2.history_as_of(folded, F.lit(_midnight_utc(date)).cast("timestamp")), date)
-                for date in todo
-            ]
-        )
-    finally:
-        folded.unpersist()
+    newest = store.latest_generation()
+    state = initial if newest is None else store.read(newest)
+    if newest is not None and dates[0] <= newest:
+        state = snapshots.history_before(state, dates[0])
+        rows = keep(landed())
+        rows = rows.where(snapshots.batch_date(rows).between(dates[0], max(newest, dates[-1])))
+    store.publish(fold(state, rows), max(newest or "", dates[-1]))
 
 
 def run_fold_stream(
@@ -109,7 +79,7 @@ def run_fold_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.json(source)
     query = (
-        stream.writeStream.foreachBatch(lambda df, _epoch: apply_dates(df, store, fold, initial))
+        stream.writeStream.foreachBatch(lambda df, _epoch: apply_batch(df, lambda: spark.read.schema(schema).json(source), store, fold, initial))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
