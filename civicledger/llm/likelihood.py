@@ -107,7 +107,7 @@ class Lattice:
         n, last = len(order), size + 1
         for _ in range(rounds + 1):
             whole = counts.sum() + n
-            self.scores, self.end = np.log(counts / whole), float(np.log(n / whole))
+            self.scores, self.end = np.log(counts / whole), float(np.log(max(n, SMALLEST_COUNT) / whole))
             before, behind = (np.full((int(size.max(initial=0)) + 2, n), -np.inf) for _ in range(2))
             before[0], behind[last, np.arange(n)] = 0, 0
             for j, k, words, pieces in edges:

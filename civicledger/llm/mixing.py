@@ -1,9 +1,9 @@
 """Mixing sources to target weights by fitting document lengths to each source's budget.
 
 A source's budget is met in three steps. Whole passes over the source come
-first. Of the rest, every length gives its proportional share of documents.
-What then remains is a subset-sum problem over the few documents left at each
-length, solved by bounded-knapsack dynamic programming on a bit set. All of it
+first. Of the rest, all but a small reserve is met by a proportional share of the
+documents of every length. The reserve is a subset-sum problem over the documents
+left, solved by bounded-knapsack dynamic programming on a bit set. All of it
 works on counts by exact length, never on documents. Which documents fill a
 length's count is decided by a seeded hash of their id.
 """
@@ -50,7 +50,7 @@ def source_targets(sizes: dict[str | None, int], weights: Iterable[float], share
 def fit_lengths(counts: dict[int, int], budget: int, seed: int) -> dict[int, int]:
     """How many documents of each length to take so that their words come closest to ``budget`` from below."""
     total = sum(n * c for n, c in counts.items())
-    taken = {n: c * budget // total if total else 0 for n, c in counts.items()}
+    taken = {n: c * max(0, budget - RESERVE) // total if total else 0 for n, c in counts.items()}
     rest = budget - sum(n * c for n, c in taken.items())
     order = sorted(n for n in counts if n > 0)
     random.Random(seed).shuffle(order)
