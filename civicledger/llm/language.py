@@ -240,8 +240,8 @@ def language_report(docs: DataFrame) -> DataFrame:
     return identify(docs, model).select("doc_id", held_out().alias("held_out"), F.col("language").alias("lang_pred"), "score")
 
 
-def in_known_language(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """Documents most of whose text is in one language of the corpus, with all their columns."""
+def in_known_language(docs: DataFrame, min_score: float = 0.25) -> DataFrame:
+    """Documents with text in a language of the corpus, with all their columns; those without, or scattered over many, go."""
     found = identify(docs, train(docs)).where((F.col("language") != UNKNOWN) & (F.col("score") >= min_score))
     kept = found.select(F.col("doc_id").alias("_kept")).distinct()
     return docs.join(kept, F.col("doc_id") == F.col("_kept")).select(*(docs[c] for c in docs.columns))

@@ -37,7 +37,7 @@ from civicledger.session import store
 
 LARGEST_SET = 1 << 40
 PRODUCT_BLOCKS = 8
-NEAR = 3  # times the permitted difference within which a document is near its centre
+NEAR = 6  # times the permitted difference within which a document is near its centre
 STAR_ROWS = 2048
 GROUP_ROWS = 8192
 SETS_SCHEMA = "doc_id long, n_shingles long, mark_a long, mark_b long, blocks array<long>"
