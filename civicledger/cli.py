@@ -17,9 +17,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicledger.plans import approximate, audits, ingest, layers, snapshots, spending, suppliers
+from civicledger.plans import approximate, audits, ingest, layers, snapshots, spending, suppliers, upkeep
 
-MODULES = (snapshots, layers, ingest, audits, spending, suppliers, approximate)
+MODULES = (snapshots, layers, ingest, audits, spending, suppliers, approximate, upkeep)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

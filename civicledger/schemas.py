@@ -91,3 +91,13 @@ def names(schema: T.StructType) -> list[str]:
 def record_fields(schema: T.StructType) -> list[str]:
     """Columns of a landed table that come from the API record (no date parts)."""
     return [n for n in names(schema) if n not in DATE_PARTS]
+
+REQUEST_LOG = T.StructType(
+    [
+        T.StructField("run_date", T.StringType()),
+        T.StructField("parent_id", T.StringType()),
+        T.StructField("url", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("elapsed_ms", T.LongType()),
+    ]
+)

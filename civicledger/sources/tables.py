@@ -18,6 +18,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "claim_batches": schemas.CLAIMS,
     "deputy_history": schemas.DEPUTY_HISTORY,
     "api_responses": schemas.RESPONSES,
+    "request_log": schemas.REQUEST_LOG,
 }
 
 
