@@ -17,9 +17,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicledger.plans import approximate, audits, ingest, layers, snapshots, spending, suppliers, upkeep
+from civicledger.plans import approximate, audits, daily, ingest, layers, snapshots, spending, suppliers, upkeep
 
-MODULES = (snapshots, layers, ingest, audits, spending, suppliers, approximate, upkeep)
+MODULES = (snapshots, layers, ingest, daily, audits, spending, suppliers, approximate, upkeep)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -41,11 +41,18 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=sorted(available))
     parser.add_argument("folder", help="folder holding the landed tables")
     parser.add_argument("--output", help="write the result here as Parquet (a new folder)")
+    parser.add_argument("--env", help="namespace prefix of published tables, for jobs that publish")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --output")
     args = parser.parse_args(argv)
 
+    options = {}
+    if args.env:
+        if "env" not in inspect.signature(available[args.job]).parameters:
+            parser.error(f"{args.job} publishes no tables, so it takes no --env")
+        options["env"] = args.env
+
     spark = SparkSession.builder.appName(f"civicledger-{args.job}").getOrCreate()
-    result = available[args.job](spark, args.folder)
+    result = available[args.job](spark, args.folder, **options)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

@@ -18,7 +18,6 @@ from civicledger.operators import scd2
 from civicledger.operators.quality import key_checks
 from civicledger.plans import gold, serving
 from civicledger.plans.warehouse import Warehouse
-from civicledger.session import use_utc
 from civicledger.sources import catalog
 
 DEFAULT_ENV = "dev"
@@ -145,8 +144,12 @@ def nightly_build(spark: SparkSession, root: str, env: str = DEFAULT_ENV) -> Dat
     Rerunning on the same batches finds both histories current and rebuilds
     the same tables.
     """
-    use_utc(spark)
-    w = Warehouse(spark, root, stored=True)
+    return build_models(Warehouse(spark, root, stored=True), env)
+
+
+def build_models(w: Warehouse, env: str = DEFAULT_ENV) -> DataFrame:
+    """Check the keys of all models, then publish silver, the wide view and gold; return gold."""
+    spark = w.spark
     failures = quality_checks(w)
     if not failures.isEmpty():
         sample = [r.asDict() for r in failures.limit(5).collect()]
@@ -154,4 +157,3 @@ def nightly_build(spark: SparkSession, root: str, env: str = DEFAULT_ENV) -> Dat
     fact, dim = publish_silver(spark, w, env)
     publish_wide_view(spark, env)
     return publish_gold_table(spark, gold.agg_party_expenses(fact, dim), env)
-

@@ -18,6 +18,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "claim_batches": schemas.CLAIMS,
     "deputy_history": schemas.DEPUTY_HISTORY,
     "api_responses": schemas.RESPONSES,
+    "api_next_pages": schemas.RESPONSES,
     "request_log": schemas.REQUEST_LOG,
 }
 
@@ -50,3 +51,7 @@ def deputy_history(spark: SparkSession, root: str) -> DataFrame:
 
 def api_responses(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "api_responses")
+
+
+def api_next_pages(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "api_next_pages")

@@ -10,7 +10,7 @@ import duckdb
 
 from civicledger.plans.expected import expected_sql
 
-TABLES = ("roster_batches", "claim_batches", "deputy_history", "api_responses")
+TABLES = ("roster_batches", "claim_batches", "deputy_history", "api_responses", "api_next_pages")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -2,6 +2,8 @@
 
 import uuid
 
+import pytest
+
 from civicledger import cli
 from civicledger.session import job_folder
 
@@ -18,3 +20,11 @@ def test_main_writes_output(spark, small):
     out = job_folder(spark, "test-cli", uuid.uuid4().hex)
     assert cli.main(["party_ranking", small, "--output", out]) == 0
     assert spark.read.parquet(out).count() == 10
+
+
+def test_env_names_the_published_tables(spark, tiny):
+    env = "t" + uuid.uuid4().hex[:8]
+    assert cli.main(["agg_party_expenses", tiny, "--env", env, "--rows", "1"]) == 0
+    assert spark.table(f"{env}_gold.agg_party_expenses").count() > 0
+    with pytest.raises(SystemExit):
+        cli.main(["deputy_profile", tiny, "--env", env])
