@@ -4,8 +4,8 @@ A text is a sequence of words and one end. A word's probability mixes its
 frequency in a language, its frequency in the corpus, and its spelling. The
 spelling is scored on a lattice: every way to cut the word
 into pieces of an existing vocabulary counts, weighted by the pieces' unigram
-scores, and a forward recursion in log space adds them up. The probability of a
-text is the sum over the languages it may be in.
+scores in a language, and a forward recursion in log space adds them up. The
+probability of a text is the sum over the languages it may be in.
 
 Word counts cover the whole training corpus and stay distributed. Words that
 make up most of the text are few; a table of at most ``FREQUENT_WORDS`` of them
@@ -41,11 +41,11 @@ _SALT = random_words(64, 8) | np.uint64(1)
 
 
 class Lattice:
-    """Marginal log probability of spellings under unigram scores of vocabulary pieces."""
+    """Marginal log probability of spellings under unigram scores of vocabulary pieces, one column of scores per language."""
 
     def __init__(self, pieces: list[bytes]):
         hashes = np.array([self._hash(p) for p in pieces], np.uint64)
-        self.scores, self.end, self.tables = np.zeros(len(pieces)), 0.0, []
+        self.scores, self.end, self.tables = np.zeros((len(pieces), 1)), np.zeros(1), []
         left = np.arange(len(pieces))
         for salt in _SALT:
             if not len(left):
@@ -84,14 +84,15 @@ class Lattice:
                         yield j, k, words.astype(np.int32), values[slot[words]]
 
     def spell(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Natural log probability of each word's spelling; words of similar length advance side by side."""
+        """Natural log probability of each word's spelling in each language; words of similar length advance side by side."""
         order = np.argsort(starts - ends, kind="stable")
         lengths = (ends - starts)[order]
-        out, at = np.empty(len(order)), 0
+        languages = len(self.end)
+        out, at = np.empty((len(order), languages)), 0
         while at < len(order):
-            part = order[at : at + max(1, CELLS // (int(lengths[at]) + 2))]
+            part = order[at : at + max(1, CELLS // languages // (int(lengths[at]) + 2))]
             size = lengths[at : at + len(part)]
-            total = np.full((int(size[0]) + 2, len(part)), -np.inf)
+            total = np.full((int(size[0]) + 2, len(part), languages), -np.inf)
             total[0] = 0
             for j, k, words, pieces in self._edges(data, starts[part], size):
                 total[j, words] = np.logaddexp(total[j, words], total[j - k, words] + self.scores[pieces])
@@ -99,39 +100,56 @@ class Lattice:
             at += len(part)
         return out
 
-    def fit(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, counts: np.ndarray, rounds: int = 6) -> None:
-        """Adjust the scores to words by expectation maximization, starting from piece counts."""
+    def fit(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, counts: np.ndarray, rounds: int = 6) -> tuple[np.ndarray, float]:
+        """Scores of the pieces and of a word's end that suit the words, by expectation maximization from piece counts."""
         order = np.argsort(starts - ends, kind="stable")
         starts, size = starts[order], (ends - starts)[order]
         edges = list(self._edges(data, starts, size))
         n, last = len(order), size + 1
         for _ in range(rounds + 1):
             whole = counts.sum() + n
-            self.scores, self.end = np.log(counts / whole), float(np.log(max(n, SMALLEST_COUNT) / whole))
+            scores, end = np.log(counts / whole), float(np.log(max(n, SMALLEST_COUNT) / whole))
             before, behind = (np.full((int(size.max(initial=0)) + 2, n), -np.inf) for _ in range(2))
             before[0], behind[last, np.arange(n)] = 0, 0
             for j, k, words, pieces in edges:
-                before[j, words] = np.logaddexp(before[j, words], before[j - k, words] + self.scores[pieces])
+                before[j, words] = np.logaddexp(before[j, words], before[j - k, words] + scores[pieces])
             for j, k, words, pieces in reversed(edges):
-                behind[j - k, words] = np.logaddexp(behind[j - k, words], behind[j, words] + self.scores[pieces])
+                behind[j - k, words] = np.logaddexp(behind[j - k, words], behind[j, words] + scores[pieces])
             counts = np.full(len(counts), SMALLEST_COUNT)
             for j, k, words, pieces in edges:
-                share = np.exp(before[j - k, words] + self.scores[pieces] + behind[j, words] - behind[0, words])
+                share = np.exp(before[j - k, words] + scores[pieces] + behind[j, words] - behind[0, words])
                 counts += np.bincount(pieces, share, len(counts))
+        return scores, end
 
 
-def fit_lattice(texts: DataFrame, n_texts: int, tokenizer: str, examples: int = PIECE_EXAMPLES) -> Lattice:
-    """Score the pieces of a byte-level vocabulary on the different words of about ``examples`` of the texts.
+def fit_lattice(texts: DataFrame, n_texts: int, tokenizer: str, groups: list[str | None], examples: int = PIECE_EXAMPLES) -> Lattice:
+    """Score the pieces of a byte-level vocabulary for each language in ``groups``.
 
-    The vocabulary's own segmentation of these words gives the first scores.
+    Scores suit the different words of about ``examples`` of the texts. The
+    vocabulary's own segmentation of these words gives the first scores.
     """
     encoder = bpe.load(tokenizer)
     usable = np.array([i for i, p in enumerate(encoder.pieces) if 0 < len(p) <= LONGEST_PIECE and p == p.lower()])
     lattice = Lattice([encoder.pieces[i] for i in usable])
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    sample = texts.where("text is not null").where(place < examples / max(n_texts, 1)).select("text")
-    column = pa.array([r["text"] for r in sample.collect()], pa.string())
-    lines = []
+    sample = texts.where("text is not null").where(place < examples / max(n_texts, 1)).select("text", "lang").toArrow()
+    languages = np.array(sample.column("lang").to_pylist(), object)
+    fitted = []
+    for group in groups:
+        line = _different_words(sample.column("text").filter(pa.array(languages == group, pa.bool_())).combine_chunks())
+        block = TextBlock(0, line, np.array([0, len(line)]))
+        words = split_words(block)
+        _, first = np.unique(hash_spans(line, words.starts, words.ends), return_index=True)
+        ids, _ = encoder.encode_block(block)
+        counts = np.bincount(ids, minlength=len(encoder.pieces))[usable] + SMALLEST_COUNT
+        fitted.append(lattice.fit(line, words.starts[first], words.ends[first], counts))
+    lattice.scores, lattice.end = np.stack([x for x, _ in fitted], axis=1), np.array([x for _, x in fitted])
+    return lattice
+
+
+def _different_words(column: pa.Array) -> np.ndarray:
+    """The different short words of each block of texts, each behind one space."""
+    lines = [np.zeros(0, np.uint8)]
     for block in text_blocks(column):
         data, words, hashes = _tokens(block)
         short = words.ends - words.starts <= LONGEST_EXAMPLE
@@ -139,16 +157,9 @@ def fit_lattice(texts: DataFrame, n_texts: int, tokenizer: str, examples: int =
         _, first = np.unique(hashes[short], return_index=True)
         index, _, slots = span_bytes(starts[first] - 1, ends[first])
         line = data[index]
-        line[slots] = 0x20  # each word stands behind one space
+        line[slots] = 0x20
         lines.append(line)
-    line = np.concatenate([np.zeros(0, np.uint8), *lines])
-    block = TextBlock(0, line, np.array([0, len(line)]))
-    words = split_words(block)
-    _, first = np.unique(hash_spans(line, words.starts, words.ends), return_index=True)
-    ids, _ = encoder.encode_block(block)
-    counts = np.bincount(ids, minlength=len(encoder.pieces))[usable] + SMALLEST_COUNT
-    lattice.fit(line, words.starts[first], words.ends[first], counts)
-    return lattice
+    return np.concatenate(lines)
 
 
 def _tokens(block: TextBlock) -> tuple[np.ndarray, Words, np.ndarray]:
@@ -201,7 +212,7 @@ def score_texts(docs: DataFrame, training: DataFrame, tokenizer: str) -> DataFra
             break
     top = counts.where(step >= most).toPandas().sort_values("word")
     frequent = spark.sparkContext.broadcast((top["word"].to_numpy(np.int64), top[names].to_numpy(float)))
-    lattice = spark.sparkContext.broadcast(fit_lattice(training, int(ends.sum()), tokenizer))
+    lattice = spark.sparkContext.broadcast(fit_lattice(training.withColumn("lang", F.col("lang").cast("string")), int(ends.sum()), tokenizer, groups))
     # Words of weight: counted in the language, borrowed from the corpus, and left to spelling, which
     # gets as much as there are different words.
     borrowed = BORROWED * sizes / max(size, 1)
@@ -238,17 +249,18 @@ def score_texts(docs: DataFrame, training: DataFrame, tokenizer: str) -> DataFra
                 if len(rare):
                     _, first, which = np.unique(hashes[rare], return_index=True, return_inverse=True)
                     spelling = lattice.value.spell(data, words.starts[rare[first]], words.ends[rare[first]])[which]
-                    yield pa.RecordBatch.from_arrays([pa.array(ids[block.first + words.row[rare]]), pa.array(hashes[rare].view(np.int64)), pa.array(spelling.astype(np.float32))], ["doc_id", "word", "spelling"])
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[block.first + words.row[rare]]), pa.array(hashes[rare].view(np.int64)), *(pa.array(c) for c in spelling.astype(np.float32).T)], ["doc_id", "word", *spelled_in])
 
     logs_of = [f"log_{i}" for i in range(len(groups))]
+    spelled_in = [f"spelling_{i}" for i in range(len(groups))]
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     doubles = ", ".join(f"{c} double" for c in ("base", "known", *logs_of))
     common = texts.mapInArrow(add_up, f"doc_id long, n_tokens long, {doubles}")
-    rest = texts.mapInArrow(spell_rest, "doc_id long, word long, spelling float").join(counts, "word", "left").na.fill(0, names)
-    spelling = F.exp(F.greatest("spelling", F.lit(-600.0)).cast("double"))
+    rest = texts.mapInArrow(spell_rest, ", ".join(["doc_id long, word long", *(f"{c} float" for c in spelled_in)])).join(counts, "word", "left").na.fill(0, names)
+    spelling = [F.exp(F.greatest(c, F.lit(-600.0)).cast("double")) for c in spelled_in]
     logs = [
-        F.log10((F.col(n) + F.lit(float(b)) * all_of + F.lit(float(s)) * spelling) / F.lit(float(w))).cast("float").alias(c)
-        for n, b, s, w, c in zip(names, borrowed, spelled, weight, logs_of, strict=True)
+        F.log10((F.col(n) + F.lit(float(b)) * all_of + F.lit(float(s)) * p) / F.lit(float(w))).cast("float").alias(c)
+        for n, b, s, p, w, c in zip(names, borrowed, spelled, spelling, weight, logs_of, strict=True)
     ]
     rest = rest.select("doc_id", F.log10(all_of + 1).cast("float").alias("base"), (all_of > 0).cast("float").alias("known"), *logs)
     both = common.unionByName(rest.withColumn("n_tokens", F.lit(0).cast("long")))

@@ -193,10 +193,12 @@ def test_likelihood_counts_and_spelling(docs, rows, tokenizer, empty):
 
 def test_lattice_adds_up_all_segmentations():
     lattice = likelihood.Lattice([b" ", b"a", b"b", b"ab", b" a", b"bb"])
-    lattice.scores = np.log(np.array([0.2, 0.2, 0.1, 0.1, 0.1, 0.2]))
+    one, other = [0.2, 0.2, 0.1, 0.1, 0.1, 0.2], [0.3, 0.2, 0.5, 1e-99, 1e-99, 1e-99]  # a language each
+    lattice.scores, lattice.end = np.log(np.array([one, other]).T), np.log([1.0, 0.5])
     data = np.frombuffer(b"abb a", np.uint8)
     got = np.exp(lattice.spell(data, np.array([0, 4]), np.array([3, 5])))
-    assert got == pytest.approx([0.2 * 0.2 * 0.01 + 0.2 * 0.2 * 0.2 + 0.2 * 0.1 * 0.1 + 0.1 * 0.01 + 0.1 * 0.2, 0.2 * 0.2 + 0.1])
+    assert got[:, 1] == pytest.approx([0.3 * 0.2 * 0.25 * 0.5, 0.3 * 0.2 * 0.5])
+    assert got[:, 0] == pytest.approx([0.2 * 0.2 * 0.01 + 0.2 * 0.2 * 0.2 + 0.2 * 0.1 * 0.1 + 0.1 * 0.01 + 0.1 * 0.2, 0.2 * 0.2 + 0.1])
 
 
 def test_digest_of_kept_text(docs):
