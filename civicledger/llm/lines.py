@@ -6,9 +6,9 @@ small row per task. Where the estimate lies close to the limit, the sites are
 counted exactly.
 
 Copies of a document carry its lines to many sites too, without making them
-boilerplate. A second sketch therefore counts the different texts around a line,
-each known by its smallest and largest line hash. A line goes only if the texts
-that hold it mostly differ.
+boilerplate. Equal texts are therefore reduced to one row with one of their sites
+before anything is counted, so copies neither condemn a line nor shield it. Texts
+that differ in any line count as different.
 
 Everything runs on built-in Spark functions.
 """
@@ -29,24 +29,28 @@ def line_hashes(text: Column) -> Column:
     return F.transform(F.split(text, "\n", -1), lambda line: F.when(F.trim(line) == "", F.lit(0)).otherwise(F.xxhash64(F.trim(line))))
 
 
-def spread_lines(docs: DataFrame, site: str = "source", min_sites: int = 10, min_texts: float = 0.4) -> DataFrame:
-    """``(line, n_texts, n_sites)`` for the hash of every line found on ``min_sites`` sites or more.
+def different_texts(docs: DataFrame, site: str) -> DataFrame:
+    """``(site, lines)``: the line hashes of every different text, without blank lines, and one of its sites.
+
+    The site is drawn by a hash, so that texts copied to the same sites don't all count for one of them.
+    """
+    hashed = docs.where("text is not null").select(F.col(site).cast("string").alias("site"), F.array_remove(line_hashes(F.col("text")), 0).alias("lines"))
+    keyed = hashed.where(F.size("lines") > 0).withColumn("print", F.xxhash64("lines"))
+    draw = F.when(F.col("site").isNotNull(), F.xxhash64("print", "site"))
+    return keyed.groupBy("print").agg(F.min_by("site", draw).alias("site"), F.first("lines").alias("lines")).select("site", F.array_distinct("lines").alias("lines"))
+
+
+def spread_lines(docs: DataFrame, site: str = "source", min_sites: int = 10) -> DataFrame:
+    """``(line, n_texts, n_sites)`` for the hash of every line that different texts carry to ``min_sites`` sites or more.
 
-    ``min_texts`` is the least share of different texts among the documents that hold the line.
     A NULL site counts as no site.
     """
-    hashed = docs.where("text is not null").select(F.col(site).cast("string").alias("site"), line_hashes(F.col("text")).alias("lines"))
-    frame = F.xxhash64(F.array_min("lines"), F.array_max("lines"))
-    held = hashed.select("site", frame.alias("frame"), F.explode(F.array_distinct("lines")).alias("line")).where("line != 0")
+    held = store(different_texts(docs, site), "llm", "different_texts").select("site", F.explode("lines").alias("line"))
     counted = held.groupBy("line").agg(
         F.count(F.lit(1)).alias("n_texts"),
         F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_LOG_SIZE)).alias("n_sites"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("frame", SKETCH_LOG_SIZE)).alias("n_frames"),
-    )
-    likely = store(
-        counted.where((F.col("n_texts") >= min_sites) & (F.col("n_sites") >= min_sites * (1 - NEAR)) & (F.col("n_frames") >= min_texts * F.col("n_texts"))),
-        "llm", "spread_lines",
     )
+    likely = store(counted.where((F.col("n_texts") >= min_sites) & (F.col("n_sites") >= min_sites * (1 - NEAR))), "llm", "spread_lines")
     near = likely.where(F.col("n_sites") <= min_sites * (1 + NEAR)).select("line", "n_texts")
     exact = held.where("site is not null").join(near, "line").groupBy("line", "n_texts", "site").agg(F.lit(1).alias("one"))
     exact = exact.groupBy("line", "n_texts").agg(F.count("site").alias("n_sites")).where(F.col("n_sites") >= min_sites)

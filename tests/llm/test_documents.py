@@ -165,6 +165,14 @@ def test_boilerplate_goes_and_copied_documents_stay(spark, empty):
     assert lines.without_boilerplate(empty).count() == 0
 
 
+def test_copies_of_a_page_do_not_shield_its_boilerplate(spark):
+    texts = [(i, f"own {i}\nAll rights reserved", f"site{i}") for i in range(12)]
+    texts += [(100 + i, "own 0\nAll rights reserved", f"site{i % 12}") for i in range(200)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    want = {i: text.split("\n")[0] for i, text, _ in texts}
+    assert {r.doc_id: r.text for r in lines.without_boilerplate(docs).collect()} == want
+
+
 def test_languages_of_held_out_and_mixed_texts(spark):
     kinds = {"aa": ["the", "and", "with", "ing"], "bb": ["der", "und", "mit", "ung"], "cc": ["где", "что", "или"]}
     rng = random.Random(4)
