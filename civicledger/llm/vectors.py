@@ -126,47 +126,114 @@ def smallest_linked(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         label = new
 
 
+def centre_of(vectors: DataFrame) -> tuple[int, np.ndarray]:
+    """The number of vectors and the mean of their directions."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, total = 0, np.zeros(0)
+        for batch in batches:
+            if batch.num_rows:
+                part = unit(matrix(batch.column(0))).sum(axis=0)
+                width = max(len(part), len(total))
+                n, total = n + batch.num_rows, np.pad(total, (0, width - len(total))) + np.pad(part, (0, width - len(part)))
+        yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([total.tolist()], pa.list_(pa.float64()))], ["n", "total"])
+
+    sums = vectors.select("v").mapInArrow(run, "n long, total array<double>").collect()  # one row per task
+    total = np.zeros(max((len(r["total"]) for r in sums), default=0))
+    for r in sums:
+        total[: len(r["total"])] += r["total"]
+    n = sum(r["n"] for r in sums)
+    return n, total / max(n, 1)
+
+
+def hash_blocks(vectors: DataFrame, centre: np.ndarray, passes: int) -> DataFrame:
+    """``(order, block, early, vec_id)``: every vector's place in each order by random hashes.
+
+    Blocks count ``WINDOW`` vectors each through the whole order, wherever its
+    partitions end; ``early`` marks the first half of a block.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                rows = unit(matrix(batch.column("v")))
+                rows = np.pad(rows, ((0, 0), (0, len(centre) - rows.shape[1]))) - centre
+                for k in range(passes):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(rows), k, np.int32)), pa.array(random_hashes(rows, k)), batch.column("vec_id")], ["order", "key", "vec_id"])
+
+    keys = ["order", "key", "vec_id"]
+    laid = vectors.select("vec_id", "v").mapInArrow(run, "order int, key long, vec_id long").repartitionByRange(*keys).sortWithinPartitions(*keys)
+    laid = store(laid.select("order", "vec_id", F.monotonically_increasing_id().alias("at")), "llm", "hash_orders")
+    part = F.shiftright("at", 33).alias("part")
+    begins, seen = [], {}
+    for r in sorted(laid.groupBy("order", part).agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n")).collect()):  # a row per partition
+        begins.append((r["order"], r["part"], seen.get(r["order"], 0) - r["first"]))
+        seen[r["order"]] = seen.get(r["order"], 0) + r["n"]
+    shifts = vectors.sparkSession.createDataFrame(begins, "order int, part long, shift long")
+    place = F.col("at") + F.col("shift")
+    placed = laid.withColumn("part", part).join(F.broadcast(shifts), ["order", "part"])
+    return placed.select("order", F.floor(place / WINDOW).alias("block"), (place % WINDOW < WINDOW // 2).alias("early"), "vec_id")
+
+
+def linked_in_blocks(sent: DataFrame, vectors: DataFrame, least: float) -> DataFrame:
+    """Links between the blocks ``target`` and ``target - back`` of an order, and for neighbours also within ``target``.
+
+    Rows without a ``vec_id`` name the pairs of blocks whose far end still has links.
+    """
+
+    def compare(pair: pa.Table) -> pa.Table:
+        pair = pair.combine_chunks()
+        order, target, back = (pair.column(c)[0].as_py() for c in ("order", "target", "back"))
+        ids, n, block, early = (pair.column(c).to_numpy() for c in ("vec_id", "n", "block", "early"))
+        rows = unit(matrix(pair.column("v").combine_chunks().cast(pa.list_(pa.float64()))))
+        new = np.flatnonzero(block == target)
+        old = np.flatnonzero(block != target)
+        seen = np.concatenate([old, new]) if back == 1 else old
+        a, b = np.nonzero(rows[seen] @ rows[new].T >= least)
+        a, b = seen[a], new[b]
+        once = (block[a] != target) | (a < b)
+        a, b = a[once], b[once]
+        root = smallest_linked(a, b, len(ids)) if len(a) else np.zeros(0, int)
+        one, other = np.concatenate([a, b]), np.concatenate([b, a])
+        sort = np.argsort(one, kind="stable")
+        one, other = one[sort], other[sort]
+        node, first = np.unique(one, return_index=True)
+        further = bool((early[a] & (block[a] != target)).any())
+        partners = pa.StructArray.from_arrays([pa.array(ids[other]), pa.array(n[other])], ["id", "n"])
+        lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(one)).astype(np.int32)), partners)
+        out = pa.table([pa.array(ids[node]), pa.array(ids[root[node]]), lists], ["vec_id", "root", "partners"])
+        pair_of = pa.table({"order": pa.array([order] * further, pa.int32()), "target": pa.array([target] * further, pa.int64()), "back": pa.array([back] * further, pa.int64())})
+        return pa.concat_tables([out, pair_of], promote_options="default").select(["vec_id", "root", "partners", "order", "target", "back"])
+
+    schema = "vec_id long, root long, partners array<struct<id: long, n: long>>, order int, target long, back long"
+    return sent.join(vectors, "vec_id").groupBy("order", "target", "back").applyInArrow(compare, schema)
+
+
 def near_duplicates(vectors: DataFrame, least: float = 0.95, passes: int = PASSES) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every row of ``vectors(vec_id, embedding)``.
 
     Each pass sorts the vectors by another series of random hashes and compares
-    neighbours. A window reaches back over ``WINDOW`` vectors, and further as long
-    as its far end still finds links, so a dense group isn't cut. Links that any
+    every block of ``WINDOW`` vectors with itself and the one before, and with
+    blocks further back as long as the far end still has links, so a dense group
+    isn't cut. Hashes are taken from the centre of all
+    vectors, as a direction common to all would leave them alike. Links that any
     pass verifies count; no pair below ``least`` does. Equal vectors are compared
     once and count as linked with one another. ``component_id`` is the smallest
     id that links can reach. Rows that cannot be compared stand alone.
     """
     equal = store(usable(vectors).groupBy("v").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("n")), "llm", "distinct_vectors")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: tuple[np.ndarray, ...] | None = None
-        for batch in batches:
-            order, ids, n = (batch.column(c).to_numpy() for c in ("order", "vec_id", "n"))
-            rows = unit(matrix(batch.column("v"))) if len(ids) else np.zeros((0, 1))
-            for at in range(0, len(ids), WINDOW):
-                new = tuple(x[at : at + WINDOW] for x in (order, ids, n, rows))
-                if held is None or held[3].shape[1] != new[3].shape[1]:
-                    held = tuple(x[:0] for x in new)
-                both = tuple(np.concatenate(x) for x in zip(held, new, strict=True))
-                m = len(held[0])
-                near = (both[3] @ new[3].T >= least) & (both[0][:, None] == new[0])
-                a, b = np.nonzero(near)
-                b = b + m
-                a, b = a[a < b], b[a < b]
-                if len(a):
-                    root = smallest_linked(a, b, len(both[1]))
-                    one, other = np.concatenate([a, b]), np.concatenate([b, a])
-                    sort = np.argsort(one, kind="stable")
-                    one, other = one[sort], other[sort]
-                    node, first = np.unique(one, return_index=True)
-                    partners = pa.StructArray.from_arrays([pa.array(both[1][other]), pa.array(both[2][other])], ["id", "n"])
-                    lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(one)).astype(np.int32)), partners)
-                    yield pa.RecordBatch.from_arrays([pa.array(both[1][node]), pa.array(both[1][root[node]]), lists], ["vec_id", "root", "partners"])
-                reach = min(int(a.min()) if len(a) and a.min() < m else m, max(0, len(both[0]) - WINDOW))
-                held = tuple(x[reach:] for x in both)
-
-    found = sorted_orders(equal, passes, random_hashes).mapInArrow(compare, "vec_id long, root long, partners array<struct<id: long, n: long>>")
-    found = store(found, "llm", "vector_links")
+    _, centre = centre_of(equal)
+    blocks = store(hash_blocks(equal, centre, passes), "llm", "hash_blocks")
+    given = equal.withColumn("v", F.col("v").cast(vectors.schema["embedding"].dataType))  # as narrow as they came
+    back = F.lit(1).cast("long").alias("back")
+    found = store(linked_in_blocks(blocks.select("*", F.explode(F.array("block", F.col("block") + 1)).alias("target"), back), given, least), "llm", "vector_links")
+    latest, reach = found, 1
+    while not (dense := latest.where((F.col("back") == reach) & F.col("vec_id").isNull())).isEmpty():
+        further = dense.select("order", "target", F.explode(F.sequence(F.lit(reach + 1).cast("long"), F.lit(2 * reach + 1).cast("long"))).alias("back")).where("back <= target")
+        sent = further.withColumn("block", F.explode(F.array("target", F.col("target") - F.col("back")))).join(blocks, ["order", "block"])
+        latest, reach = store(linked_in_blocks(sent, given, least), "llm", "vector_links"), 2 * reach + 1
+        found = found.unionByName(latest)
+    found = found.where("vec_id is not null")
     groups = connected_components(found.where("vec_id != root").select(F.col("vec_id").alias("src"), F.col("root").alias("dst")).distinct())
     partners = F.array_distinct(F.flatten(F.collect_list("partners")))
     links = found.groupBy("vec_id").agg(F.aggregate(partners, F.lit(0).cast("long"), lambda s, x: s + x["n"]).alias("links"))

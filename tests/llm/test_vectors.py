@@ -40,6 +40,25 @@ def test_near_duplicates(table, rows, cosines):
     assert {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_duplicates(table).collect()} == want
 
 
+def test_dense_group_keeps_all_links_across_partitions(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "WINDOW", 32)
+    rng = np.random.default_rng(3)
+    dense = rng.standard_normal(16) + 0.1 * rng.standard_normal((300, 16))
+    x = np.concatenate([dense, rng.standard_normal((300, 16))])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    x = x / np.linalg.norm(x, axis=1)[:, None]
+    want = (x @ x.T >= 0.95).sum(axis=1) - 1
+    shuffles = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "20")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        got = {r.vec_id: r.n_links for r in vectors.near_duplicates(table).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", shuffles)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert got == dict(enumerate(want.tolist()))
+
+
 def test_nearest_are_exact_with_ties_to_smaller_ids(table, cosines):
     ids, near = cosines
     got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in vectors.nearest(table, "vec_id % 50 = 0").collect()}
