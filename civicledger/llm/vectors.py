@@ -19,7 +19,8 @@ from civicledger.session import store
 
 WINDOW = 1024
 HASH_BITS = 62
-PASSES = 8
+PASSES = 8  # at least
+RECALL = 0.999
 CURVES = 4
 CURVE_DIMS = 6
 CURVE_BITS = 10
@@ -126,6 +127,19 @@ def smallest_linked(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         label = new
 
 
+def passes_for(n: int, spread: float, least: float, recall: float = RECALL) -> int:
+    """Sorted orders that bring a pair of cosine ``least`` together with probability ``recall``.
+
+    Neighbours among ``n`` vectors share the first log2(n / WINDOW) bits of their
+    hashes. Taking off the centre leaves ``spread`` of a squared length of one, on
+    average, which widens the angle between two vectors.
+    """
+    bits = max(0.0, np.log2(max(n, 1) / WINDOW))
+    same = 1 - np.arccos(max(0.0, 1 - (1 - least) / max(spread, 1 - least))) / np.pi
+    together = same**bits
+    return PASSES if together >= 1 else max(PASSES, int(np.ceil(np.log(1 - recall) / np.log1p(-together))))
+
+
 def centre_of(vectors: DataFrame) -> tuple[int, np.ndarray]:
     """The number of vectors and the mean of their directions."""
 
@@ -209,21 +223,22 @@ def linked_in_blocks(sent: DataFrame, vectors: DataFrame, least: float) -> DataF
     return sent.join(vectors, "vec_id").groupBy("order", "target", "back").applyInArrow(compare, schema)
 
 
-def near_duplicates(vectors: DataFrame, least: float = 0.95, passes: int = PASSES) -> DataFrame:
+def near_duplicates(vectors: DataFrame, least: float = 0.95, passes: int | None = None) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every row of ``vectors(vec_id, embedding)``.
 
     Each pass sorts the vectors by another series of random hashes and compares
     every block of ``WINDOW`` vectors with itself and the one before, and with
     blocks further back as long as the far end still has links, so a dense group
-    isn't cut. Hashes are taken from the centre of all
+    isn't cut. The number of passes grows with the table, for a recall of
+    ``RECALL`` at the cosine ``least``. Hashes are taken from the centre of all
     vectors, as a direction common to all would leave them alike. Links that any
     pass verifies count; no pair below ``least`` does. Equal vectors are compared
     once and count as linked with one another. ``component_id`` is the smallest
     id that links can reach. Rows that cannot be compared stand alone.
     """
     equal = store(usable(vectors).groupBy("v").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("n")), "llm", "distinct_vectors")
-    _, centre = centre_of(equal)
-    blocks = store(hash_blocks(equal, centre, passes), "llm", "hash_blocks")
+    size, centre = centre_of(equal)
+    blocks = store(hash_blocks(equal, centre, passes or passes_for(size, 1 - float(centre @ centre), least)), "llm", "hash_blocks")
     given = equal.withColumn("v", F.col("v").cast(vectors.schema["embedding"].dataType))  # as narrow as they came
     back = F.lit(1).cast("long").alias("back")
     found = store(linked_in_blocks(blocks.select("*", F.explode(F.array("block", F.col("block") + 1)).alias("target"), back), given, least), "llm", "vector_links")

@@ -59,6 +59,11 @@ def test_dense_group_keeps_all_links_across_partitions(spark, monkeypatch):
     assert got == dict(enumerate(want.tolist()))
 
 
+def test_passes_grow_with_the_table():
+    few, many = (vectors.passes_for(n, 1.0, 0.95) for n in (2000, 5_000_000))
+    assert few == vectors.PASSES < many < vectors.passes_for(5_000_000, 0.5, 0.95)
+
+
 def test_nearest_are_exact_with_ties_to_smaller_ids(table, cosines):
     ids, near = cosines
     got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in vectors.nearest(table, "vec_id % 50 = 0").collect()}
