@@ -257,10 +257,9 @@ def score_texts(docs: DataFrame, training: DataFrame, tokenizer: str) -> DataFra
     doubles = ", ".join(f"{c} double" for c in ("base", "known", *logs_of))
     common = texts.mapInArrow(add_up, f"doc_id long, n_tokens long, {doubles}")
     rest = texts.mapInArrow(spell_rest, ", ".join(["doc_id long, word long", *(f"{c} float" for c in spelled_in)])).join(counts, "word", "left").na.fill(0, names)
-    spelling = [F.exp(F.greatest(c, F.lit(-600.0)).cast("double")) for c in spelled_in]
     logs = [
-        F.log10((F.col(n) + F.lit(float(b)) * all_of + F.lit(float(s)) * p) / F.lit(float(w))).cast("float").alias(c)
-        for n, b, s, p, w, c in zip(names, borrowed, spelled, spelling, weight, logs_of, strict=True)
+        _log_mixed(F.col(n) + F.lit(float(b)) * all_of, float(s), F.col(p).cast("double"), float(w)).cast("float").alias(c)
+        for n, b, s, p, w, c in zip(names, borrowed, spelled, spelled_in, weight, logs_of, strict=True)
     ]
     rest = rest.select("doc_id", F.log10(all_of + 1).cast("float").alias("base"), (all_of > 0).cast("float").alias("known"), *logs)
     both = common.unionByName(rest.withColumn("n_tokens", F.lit(0).cast("long")))
@@ -272,6 +271,12 @@ def score_texts(docs: DataFrame, training: DataFrame, tokenizer: str) -> DataFra
     )
 
 
+def _log_mixed(counted: Column, spelled: float, spelling: Column, weight: float) -> Column:
+    """log10 of ``(counted + spelled * exp(spelling)) / weight``, also where the exponential is too small for a double."""
+    alone = F.lit(float(np.log10(spelled / weight))) + spelling / F.lit(float(np.log(10)))
+    return F.when(counted > 0, F.log10((counted + F.lit(spelled) * F.exp(spelling)) / F.lit(weight))).otherwise(alone)
+
+
 def _log_sum(logs: list[Column]) -> Column:
     """log10 of the sum of numbers given by their log10."""
     top = F.greatest(*logs) if len(logs) > 1 else logs[0]

@@ -199,6 +199,13 @@ def test_likelihood_counts_and_spelling(docs, rows, tokenizer, empty):
     assert likelihood.likelihood_report(empty, tokenizer).count() == 0
 
 
+def test_every_letter_of_a_long_unseen_word_counts(spark, docs, tokenizer):
+    letters = "".join(random.Random(6).choices("bcdfghjk", k=4000))
+    long = spark.createDataFrame([(1, letters[:2000]), (2, letters)], "doc_id long, text string")
+    half, whole = (r.score for r in likelihood.score_texts(long, docs, tokenizer).sort("doc_id").collect())
+    assert whole == pytest.approx(2 * half, rel=0.1)
+
+
 def test_lattice_adds_up_all_segmentations():
     lattice = likelihood.Lattice([b" ", b"a", b"b", b"ab", b" a", b"bb"])
     one, other = [0.2, 0.2, 0.1, 0.1, 0.1, 0.2], [0.3, 0.2, 0.5, 1e-99, 1e-99, 1e-99]  # a language each
