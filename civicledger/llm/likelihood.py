@@ -27,10 +27,10 @@ from civicledger.llm.words import LOWER, TextBlock, Words, hash_spans, mix, rand
 from civicledger.session import store
 
 FREQUENT_WORDS = 1 << 17
-PIECE_EXAMPLES = 5000
 LONGEST_PIECE = 12
 BORROWED = 0.02
 LONGEST_EXAMPLE = 32
+SPELLED = [f"bytes_{i}" for i in range(LONGEST_EXAMPLE // 8)]
 SMALLEST_COUNT = 0.01
 SLOT_BITS = 20
 CELLS = 1 << 21
@@ -100,68 +100,88 @@ class Lattice:
             at += len(part)
         return out
 
-    def fit(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, counts: np.ndarray, rounds: int = 6) -> tuple[np.ndarray, float]:
-        """Scores of the pieces and of a word's end that suit the words, by expectation maximization from piece counts."""
+    def expected(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """(piece, language) how often each piece is expected in the words' spellings, each word with a weight per language."""
         order = np.argsort(starts - ends, kind="stable")
-        starts, size = starts[order], (ends - starts)[order]
-        edges = list(self._edges(data, starts, size))
-        n, last = len(order), size + 1
-        for _ in range(rounds + 1):
-            whole = counts.sum() + n
-            scores, end = np.log(counts / whole), float(np.log(max(n, SMALLEST_COUNT) / whole))
-            before, behind = (np.full((int(size.max(initial=0)) + 2, n), -np.inf) for _ in range(2))
-            before[0], behind[last, np.arange(n)] = 0, 0
+        lengths, languages = (ends - starts)[order], len(self.end)
+        counts, at = np.zeros(self.scores.size), 0
+        while at < len(order):
+            part = order[at : at + max(1, CELLS // languages // (int(lengths[at]) + 2))]
+            size = lengths[at : at + len(part)]
+            edges = list(self._edges(data, starts[part], size))
+            before, behind = (np.full((int(size[0]) + 2, len(part), languages), -np.inf) for _ in range(2))
+            before[0], behind[size + 1, np.arange(len(part))] = 0, 0
             for j, k, words, pieces in edges:
-                before[j, words] = np.logaddexp(before[j, words], before[j - k, words] + scores[pieces])
+                before[j, words] = np.logaddexp(before[j, words], before[j - k, words] + self.scores[pieces])
             for j, k, words, pieces in reversed(edges):
-                behind[j - k, words] = np.logaddexp(behind[j - k, words], behind[j, words] + scores[pieces])
-            counts = np.full(len(counts), SMALLEST_COUNT)
+                behind[j - k, words] = np.logaddexp(behind[j - k, words], behind[j, words] + self.scores[pieces])
             for j, k, words, pieces in edges:
-                share = np.exp(before[j - k, words] + scores[pieces] + behind[j, words] - behind[0, words])
-                counts += np.bincount(pieces, share, len(counts))
-        return scores, end
+                share = np.exp(before[j - k, words] + self.scores[pieces] + behind[j, words] - behind[0, words]) * weights[part[words]]
+                counts += np.bincount((pieces[:, None] * languages + np.arange(languages)).ravel(), share.ravel(), len(counts))
+            at += len(part)
+        return counts.reshape(-1, languages)
 
 
-def fit_lattice(texts: DataFrame, n_texts: int, tokenizer: str, groups: list[str | None], examples: int = PIECE_EXAMPLES) -> Lattice:
-    """Score the pieces of a byte-level vocabulary for each language in ``groups``.
+def fit_lattice(counts: DataFrame, tokenizer: str, groups: list[str | None], rounds: int = 6) -> Lattice:
+    """Score the pieces of a byte-level vocabulary for each language in ``groups``, by expectation maximization.
 
-    Scores suit the different words of about ``examples`` of the texts. The
-    vocabulary's own segmentation of these words gives the first scores.
+    Scores suit all different words that ``count_words`` found in a language, up to
+    ``LONGEST_EXAMPLE`` bytes. The vocabulary's own segmentation of these words gives
+    the first scores. Every task adds up its words, so only a table of the
+    vocabulary's size is gathered in each round.
     """
+    spark = counts.sparkSession
     encoder = bpe.load(tokenizer)
     usable = np.array([i for i, p in enumerate(encoder.pieces) if 0 < len(p) <= LONGEST_PIECE and p == p.lower()])
+    n_pieces, n_vocabulary = len(usable), len(encoder.pieces)
     lattice = Lattice([encoder.pieces[i] for i in usable])
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    sample = texts.where("text is not null").where(place < examples / max(n_texts, 1)).select("text", "lang").toArrow()
-    languages = np.array(sample.column("lang").to_pylist(), object)
-    fitted = []
-    for group in groups:
-        line = _different_words(sample.column("text").filter(pa.array(languages == group, pa.bool_())).combine_chunks())
-        block = TextBlock(0, line, np.array([0, len(line)]))
-        words = split_words(block)
-        _, first = np.unique(hash_spans(line, words.starts, words.ends), return_index=True)
-        ids, _ = encoder.encode_block(block)
-        counts = np.bincount(ids, minlength=len(encoder.pieces))[usable] + SMALLEST_COUNT
-        fitted.append(lattice.fit(line, words.starts[first], words.ends[first], counts))
-    lattice.scores, lattice.end = np.stack([x for x, _ in fitted], axis=1), np.array([x for _, x in fitted])
+    shared = spark.sparkContext.broadcast(lattice)
+    names = [f"n_{i}" for i in range(len(groups))]
+    sums = [f"sum_{i}" for i in range(len(groups))]
+    examples = counts.where("size > 0").select("size", *SPELLED, *names)
+
+    def gather(scores: np.ndarray | None, end: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        """Counts of the pieces and of the words in each language."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((n_pieces + 1, len(names)))
+            for batch in batches:
+                if not batch.num_rows:
+                    continue
+                size = batch.column(0).to_numpy().astype(np.int64)
+                letters = np.stack([batch.column(c).to_numpy() for c in SPELLED], axis=1).view(np.uint8)
+                line = np.full((len(size), LONGEST_EXAMPLE + 1), 0x20, np.uint8)
+                line[:, 1:] = letters
+                data = line[np.arange(LONGEST_EXAMPLE + 1) <= size[:, None]]
+                ends = np.cumsum(size + 1)
+                held = np.stack([batch.column(c).to_numpy() for c in names], axis=1) > 0
+                total[-1] += held.sum(axis=0)
+                if scores is not None:
+                    model = shared.value
+                    model.scores, model.end = scores, end
+                    total[:-1] += model.expected(data, ends - size, ends, held.astype(float))
+                    continue
+                for i, own in enumerate(held.T):
+                    part = data[np.repeat(own, size + 1)]
+                    ids, _ = bpe.load(tokenizer).encode_block(TextBlock(0, part, np.array([0, len(part)])))
+                    total[:-1, i] += np.bincount(ids, minlength=n_vocabulary)[usable]
+            some = np.flatnonzero(total.any(axis=1))
+            yield pa.RecordBatch.from_arrays([pa.array(some), *(pa.array(c) for c in total[some].T)], ["piece", *sums])
+
+        summed = examples.mapInArrow(run, ", ".join(["piece long", *(f"{c} double" for c in sums)])).groupBy("piece").agg(*(F.sum(c).alias(c) for c in sums)).toPandas()
+        total = np.zeros((n_pieces + 1, len(names)))
+        total[summed["piece"].to_numpy(np.int64)] = summed[sums].to_numpy(float)
+        return total[:-1] + SMALLEST_COUNT, total[-1]
+
+    scores = end = None
+    for _ in range(rounds + 1):
+        found, n_words = gather(scores, end)
+        whole = found.sum(axis=0) + n_words
+        scores, end = np.log(found / whole), np.log(np.maximum(n_words, SMALLEST_COUNT) / whole)
+    lattice.scores, lattice.end = scores, end
     return lattice
 
 
-def _different_words(column: pa.Array) -> np.ndarray:
-    """The different short words of each block of texts, each behind one space."""
-    lines = [np.zeros(0, np.uint8)]
-    for block in text_blocks(column):
-        data, words, hashes = _tokens(block)
-        short = words.ends - words.starts <= LONGEST_EXAMPLE
-        starts, ends = words.starts[short], words.ends[short]
-        _, first = np.unique(hashes[short], return_index=True)
-        index, _, slots = span_bytes(starts[first] - 1, ends[first])
-        line = data[index]
-        line[slots] = 0x20
-        lines.append(line)
-    return np.concatenate(lines)
-
-
 def _tokens(block: TextBlock) -> tuple[np.ndarray, Words, np.ndarray]:
     data = LOWER[block.data]
     words = split_words(block)
@@ -169,21 +189,31 @@ def _tokens(block: TextBlock) -> tuple[np.ndarray, Words, np.ndarray]:
 
 
 def count_words(training: DataFrame, groups: list[str | None]) -> DataFrame:
-    """``(word, n_0, n_1, ...)``: occurrences of every word, by hash, in the texts of each group."""
+    """``(word, n_0, n_1, ..., size, bytes_0, ...)``: occurrences of every word, by hash, in the texts of each group.
+
+    The bytes of a word are packed into whole numbers, which Spark aggregates
+    without sorting; words of more than ``LONGEST_EXAMPLE`` bytes have size 0.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = {name: i for i, name in enumerate(groups)}
         for batch in batches:
             group = np.array([place[x] for x in batch.column(1).to_pylist()], np.int64)
             for block in text_blocks(batch.column(0), BLOCK_BYTES):
-                _, words, hashes = _tokens(block)
-                distinct, which = np.unique(hashes, return_inverse=True)
+                data, words, hashes = _tokens(block)
+                distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+                size = (words.ends - words.starts)[first]
+                size[size > LONGEST_EXAMPLE] = 0
+                index, place, _ = span_bytes(words.starts[first], words.starts[first] + size)
+                letters = np.zeros((len(distinct), LONGEST_EXAMPLE), np.uint8)
+                letters[np.repeat(np.arange(len(distinct)), size), place] = data[index]
                 table = np.bincount(which * len(groups) + group[block.first + words.row], minlength=len(distinct) * len(groups)).reshape(-1, len(groups))
-                yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), *(pa.array(c) for c in table.T)], ["word", *names])
+                yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), *(pa.array(c) for c in table.T), pa.array(size), *(pa.array(c) for c in letters.view(np.int64).T)], ["word", *names, *spelling])
 
     names = [f"n_{i}" for i in range(len(groups))]
-    partial = training.select("text", "lang").mapInArrow(run, ", ".join(["word long", *(f"{n} long" for n in names)]))
-    return partial.groupBy("word").agg(*(F.sum(n).alias(n) for n in names))
+    spelling = ["size", *SPELLED]
+    partial = training.select("text", "lang").mapInArrow(run, ", ".join(f"{c} long" for c in ["word", *names, *spelling]))
+    return partial.groupBy("word").agg(*(F.sum(n).alias(n) for n in names), *(F.max(c).alias(c) for c in spelling))
 
 
 def score_texts(docs: DataFrame, training: DataFrame, tokenizer: str) -> DataFrame:
@@ -198,7 +228,8 @@ def score_texts(docs: DataFrame, training: DataFrame, tokenizer: str) -> DataFra
     groups = sorted((r["lang"] for r in per_group), key=lambda x: (x is None, x or "")) or [None]
     ends = np.array([next((r["count"] for r in per_group if r["lang"] == g), 0) for g in groups], float)
     names = [f"n_{i}" for i in range(len(groups))]
-    counts = store(count_words(training.select("text", F.col("lang").cast("string").alias("lang")), groups), "llm", "word_counts")
+    spelled_words = store(count_words(training.select("text", F.col("lang").cast("string").alias("lang")), groups), "llm", "word_counts")
+    counts = spelled_words.select("word", *names)
     sums = counts.agg(F.count(F.lit(1)).alias("v"), *(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names)).first()
     sizes = np.array([sums[n] for n in names], float) + ends
     size, distinct = float(sizes.sum()), float(sums["v"] + (ends.sum() > 0))
@@ -212,7 +243,7 @@ def score_texts(docs: DataFrame, training: DataFrame, tokenizer: str) -> DataFra
             break
     top = counts.where(step >= most).toPandas().sort_values("word")
     frequent = spark.sparkContext.broadcast((top["word"].to_numpy(np.int64), top[names].to_numpy(float)))
-    lattice = spark.sparkContext.broadcast(fit_lattice(training.withColumn("lang", F.col("lang").cast("string")), int(ends.sum()), tokenizer, groups))
+    lattice = spark.sparkContext.broadcast(fit_lattice(spelled_words, tokenizer, groups))
     # Words of weight: counted in the language, borrowed from the corpus, and left to spelling, which
     # gets as much as there are different words.
     borrowed = BORROWED * sizes / max(size, 1)

@@ -206,6 +206,15 @@ def test_every_letter_of_a_long_unseen_word_counts(spark, docs, tokenizer):
     assert whole == pytest.approx(2 * half, rel=0.1)
 
 
+def test_rare_language_has_its_own_spellings(spark, tokenizer):
+    texts = [(f"the{i} and{i}", "aa") for i in range(20000)] + [("zqxj zqxk zqxv", "bb")]
+    groups = ["aa", "bb"]
+    counts = likelihood.count_words(spark.createDataFrame(texts, "text string, lang string"), groups).checkpoint()
+    lattice = likelihood.fit_lattice(counts, tokenizer, groups)
+    aa, bb = lattice.spell(np.frombuffer(b"zqxw", np.uint8), np.array([0]), np.array([4]))[0]
+    assert np.isfinite([aa, bb]).all() and bb > aa + 5
+
+
 def test_lattice_adds_up_all_segmentations():
     lattice = likelihood.Lattice([b" ", b"a", b"b", b"ab", b" a", b"bb"])
     one, other = [0.2, 0.2, 0.1, 0.1, 0.1, 0.2], [0.3, 0.2, 0.5, 1e-99, 1e-99, 1e-99]  # a language each
