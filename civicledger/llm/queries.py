@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicledger.llm import language, likelihood, lines, mixing, substrings, tokens, vectors
+from civicledger.llm import language, likelihood, lines, mixing, shards, substrings, tokens, vectors
 from civicledger.llm.ngram_join import Similarity, similar_groups
 
 
@@ -71,3 +71,8 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
 def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a unigram model with subword spellings."""
     return likelihood.likelihood_report(documents(spark, folder), byte_level_tokenizer())
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and slot of every document among sixteen shards of equal weight."""
+    return shards.placement_report(documents(spark, folder))
