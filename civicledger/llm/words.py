@@ -124,3 +124,17 @@ def binary_column(data: np.ndarray, counts: np.ndarray) -> pa.Array:
     """A binary column whose rows take ``counts`` values each from ``data``."""
     offsets = np.concatenate([[0], np.cumsum(counts)]) * data.itemsize
     return pa.Array.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))]).cast(pa.binary())
+
+
+def kept_text(block: TextBlock, words: Words, keep: np.ndarray) -> pa.Array:
+    """The words of each text that ``keep`` marks, joined by single spaces."""
+    n = len(block.offsets) - 1
+    data = np.append(block.data, np.uint8(0x20))
+    starts, lengths = words.starts[keep], (words.ends - words.starts)[keep]
+    index, _, slots = span_bytes(starts, starts + lengths + 1)
+    text = data[index]
+    text[slots + lengths] = 0x20
+    sizes = np.bincount(words.row[keep], lengths + 1, n).astype(np.int64)
+    whole = np.ones(len(text), bool)
+    whole[np.cumsum(sizes)[sizes > 0] - 1] = False
+    return binary_column(text[whole], sizes - (sizes > 0)).cast(pa.string())
