@@ -57,6 +57,16 @@ CLAIMS = T.StructType(
     ]
 )
 
+# Claim fields that the models read. Claims landed whole keep every other field
+# of the record in one JSON text.
+MODELLED_CLAIM_FIELDS = [
+    "idDeputado", "ano", "mes", "tipoDespesa", "dataDocumento", "numDocumento", "valorDocumento",
+    "urlDocumento", "nomeFornecedor", "cnpjCpfFornecedor", "valorLiquido",
+]
+WHOLE_CLAIMS = T.StructType(
+    [CLAIMS[n] for n in MODELLED_CLAIM_FIELDS] + [T.StructField("other_fields", T.StringType())] + [CLAIMS[n] for n in DATE_PARTS]
+)
+
 VALIDITY = [
     T.StructField("valid_from", T.TimestampType()),
     T.StructField("valid_to", T.TimestampType()),

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicledger import schemas
+from civicledger.session import write_table
 from civicledger.sources import api
 
 Transport = Callable[[str], tuple[int, str]]
@@ -126,38 +127,13 @@ class FetchFailed(RuntimeError):
     pass
 
 
-def extract_run(
-    spark: SparkSession,
-    transport: Transport,
-    run_date: str,
-    roster_url: str,
-    claims_url_template: str,
-    year: int,
-    raw_path: str,
-    limit: int | None = None,
-    concurrency: int = 8,
-) -> DataFrame:
-    """Fetch one run's roster and claims and store the raw responses.
+def fetch_roster(spark: SparkSession, transport: Transport, run_date: str, roster_url: str, raw_path: str) -> DataFrame:
+    """Fetch and store the roster; one that is not a status-200 JSON object fails the run before any claims request.
 
-    The roster is fetched first; a roster that is not a status-200 JSON object
-    fails the run before any claims request. Then the first ``limit``
-    deputies' claims are fetched in parallel. Both sets of responses are
-    written under ``raw_path`` in a new folder for this attempt (so every
-    attempt's responses are kept) and returned read back.
+    Every attempt writes a new folder under ``raw_path``, so all responses are kept.
     """
     roster = fetch(roster_request(spark, roster_url), transport, run_date, concurrency=0)
-    path = f"{raw_path.rstrip('/')}/run_date={run_date}/attempt={uuid.uuid4().hex}"
-    roster.write.mode("errorifexists").parquet(path + "/kind=roster")
-    stored_roster = spark.read.schema(schemas.RESPONSES).parquet(path + "/kind=roster")
-    ok = stored_roster.where(
-        (F.col("status") == api.OK) & api.is_json_object(F.col("body"))
-    ).count()
-    if ok != stored_roster.count():
+    stored = write_table(roster, f"{raw_path.rstrip('/')}/run_date={run_date}/attempt={uuid.uuid4().hex}/kind=roster")
+    if not stored.where(~F.coalesce((F.col("status") == api.OK) & api.is_json_object(F.col("body")), F.lit(False))).isEmpty():
         raise FetchFailed(f"roster request of {run_date} failed")
-    parents = limit_parents(roster_positions(stored_roster), limit)
-    requests = claims_requests(parents, claims_url_template, year)
-    fetch(requests, transport, run_date, concurrency).write.mode("errorifexists").parquet(
-        path + "/kind=claims"
-    )
-    return spark.read.schema(schemas.RESPONSES).parquet(path + "/kind=roster", path + "/kind=claims")
-
+    return stored
