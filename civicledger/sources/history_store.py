@@ -99,6 +99,12 @@ class HistoryStore:
         g = self.latest_generation()
         return None if g is None else self.read(g)
 
+    def everything(self) -> DataFrame:
+        """All published generations together, for tables that only grow."""
+        paths = [w.path for w in self.generations().values()]
+        reader = self.spark.read.schema(self.schema)
+        return reader.parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+
     def publish(
         self, table: DataFrame, generation: str, inputs: str | None = None, files: str | None = None
     ) -> DataFrame:
