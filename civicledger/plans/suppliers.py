@@ -16,8 +16,12 @@ from civicledger.operators.graph import connected_components
 from civicledger.plans.gold import TOTAL
 from civicledger.plans.spending import deputy_lookup
 from civicledger.plans.warehouse import Warehouse
+from civicledger.session import store
 from civicledger.sources import tables
 
+# Theta sketches hold up to 2 ** SKETCH_LG values.
+SKETCH_LG = 14
+
 
 def _count() -> Column:
     return F.count(F.lit(1))
@@ -192,3 +196,28 @@ def supplier_tax_id_validity(spark: SparkSession, root: str) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select(
         "deputy_id", "supplier_tax_id", "reason", "claims", "total_amount"
     )
+
+
+def supplier_sketches(w: Warehouse) -> DataFrame:
+    """One theta sketch of supplier tax ids per accounting year and party; unlike other sketches these can be intersected."""
+    # A sketch passes over empty text, so every id gets a first letter.
+    one = F.theta_sketch_agg(F.concat(F.lit("t"), "supplier_tax_id"), SKETCH_LG).alias("sketch")
+    deputies = _with_tax_id(w.fct_expenses).groupBy("deputy_id", "year").agg(one)
+    named = deputies.join(deputy_lookup(w.dim_deputies, "party_initials"), F.col("deputy_id") == F.col("dim_id")).where("party_initials is not null")
+    return named.groupBy("year", "party_initials").agg(F.theta_union_agg("sketch", SKETCH_LG).alias("sketch"))
+
+
+def party_supplier_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """How many suppliers every two parties have in common per year, estimated from stored sketches alone.
+
+    Counts are exact up to ``2 ** SKETCH_LG`` suppliers of a party and year; beyond, the
+    error is about 0.8% of the suppliers of both.
+    """
+    stored = store(supplier_sketches(Warehouse(spark, root)), "supplier_sketches")
+    one, other = (stored.select("year", F.col("party_initials").alias(f"party_{x}"), F.col("sketch").alias(f"_{x}")) for x in "ab")
+    pairs = one.join(other, one.year.eqNullSafe(other.year) & (F.col("party_a") < F.col("party_b"))).drop(other.year)
+    size = lambda sketch: F.theta_sketch_estimate(sketch).cast("bigint")
+    return pairs.select(
+        "year", "party_a", "party_b", size("_a").alias("suppliers_a"), size("_b").alias("suppliers_b"),
+        size(F.theta_intersection("_a", "_b")).alias("shared"), size(F.theta_union("_a", "_b", SKETCH_LG)).alias("either"),
+    )
