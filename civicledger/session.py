@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Layout version of stored derived tables; changed whenever their meaning
 # changes, so tables written under other rules are never read back.
@@ -67,9 +68,16 @@ def write_table(table: DataFrame, path: str) -> DataFrame:
     """Write ``table`` to a new folder and read it back.
 
     The result has no lineage to recompute: when an executor is lost, its tasks
-    read the files again.
+    read the files again. So the shuffle files behind it are deleted at once, not
+    when the driver next collects its garbage.
     """
-    table.write.parquet(path)
+    conf = table.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        table.write.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
