@@ -12,6 +12,8 @@ model has a fixed size per language, whatever the size of the corpus.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -19,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from civicledger.llm.words import LOWER, TextBlock, Words, split_words, text_blocks
 
@@ -29,7 +32,7 @@ MIN_SCRIPT_SHARE = 0.01
 EXAMPLES_PER_LANGUAGE = 5000
 BLOCK_BYTES = 4 << 20
 
-#: First code points of letter ranges, and the script that begins there; None where no letters are.
+#: First code points of ranges, and the script of the letters from there on; None where hardly any letters are.
 SCRIPTS = [
     (0x00, None), (0x41, "Latin"), (0x5B, None), (0x61, "Latin"), (0x7B, None), (0xAA, "Latin"), (0xAB, None),
     (0xB5, "Latin"), (0xB6, None), (0xBA, "Latin"), (0xBB, None), (0xC0, "Latin"), (0xD7, None), (0xD8, "Latin"),
@@ -41,9 +44,19 @@ SCRIPTS = [
     (0xFB00, "Latin"), (0xFB07, "Other"), (0xFE00, None), (0xFF21, "Latin"), (0xFF3B, None), (0xFF41, "Latin"),
     (0xFF5B, None), (0xFF66, "Kana"), (0xFFA0, "Hangul"), (0xFFE0, None), (0x10000, "Other"), (0x1F000, None), (0x20000, "Han"),
 ]
-_FIRST = np.array([s[0] for s in SCRIPTS])
 SCRIPT_NAMES = sorted({s[1] for s in SCRIPTS if s[1]})
-_SCRIPT = np.array([SCRIPT_NAMES.index(s[1]) if s[1] else -1 for s in SCRIPTS])
+
+
+def _scripts_by_code() -> np.ndarray:
+    """For each code point, the script of a letter as an index of ``SCRIPT_NAMES``, -1 for digits, marks and all else."""
+    codes = np.arange(sys.maxunicode + 1)
+    named = np.array([SCRIPT_NAMES.index(s[1] or "Other") for s in SCRIPTS], np.int8)
+    script = named[np.searchsorted([s[0] for s in SCRIPTS], codes, "right") - 1]
+    script[np.array([unicodedata.category(chr(c))[0] != "L" for c in codes])] = -1
+    return script
+
+
+_SCRIPT = _scripts_by_code()
 
 
 class LanguageModel(NamedTuple):
@@ -65,7 +78,7 @@ def word_scripts(block: TextBlock, words: Words) -> np.ndarray:
         for k in range(1, n):
             value = value << 6 | data[lead[at] + k] & 0x3F
         code[at] = value
-    script = _SCRIPT[np.searchsorted(_FIRST, code, "right") - 1]
+    script = _SCRIPT[code]
     letters = np.flatnonzero(script >= 0)
     found = np.full(len(words.starts), -1)
     if len(letters):
@@ -191,8 +204,14 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENA
     words: the number of the first word, the number of words, and their language.
     A text that is NULL or has no letter is ``und`` with score 0 and no spans.
     """
+    return _identified(docs.select(F.col("doc_id").cast("long"), "text"), model, penalty)
+
+
+def _identified(rows: DataFrame, model: LanguageModel, penalty: float) -> DataFrame:
+    """The first column of ``rows``, whatever it holds, with the language of the text in the second."""
+    key = rows.schema[0]
     names = np.array([*model.languages, UNKNOWN], object)
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # of fixed size per language
+    shared = rows.sparkSession.sparkContext.broadcast(model)  # of fixed size per language
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
@@ -222,11 +241,12 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENA
                 )
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, n), pa.array(names[best], pa.string()), pa.array(score), pa.ListArray.from_arrays(pa.array(offsets), spans)],
-                    ["doc_id", "language", "score", "spans"],
+                    [key.name, "language", "score", "spans"],
                 )
 
-    schema = "doc_id long, language string, score double, spans array<struct<first_word: long, n_words: long, language: string>>"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+    span = T.StructType().add("first_word", "long").add("n_words", "long").add("language", "string")
+    found = T.StructType([key]).add("language", "string").add("score", "double").add("spans", T.ArrayType(span))
+    return rows.mapInArrow(run, found)
 
 
 def held_out(folds: int = 3, fold: int = 1):
@@ -242,6 +262,6 @@ def language_report(docs: DataFrame) -> DataFrame:
 
 def in_known_language(docs: DataFrame, min_score: float = 0.25) -> DataFrame:
     """Documents with text in a language of the corpus, with all their columns; those without, or scattered over many, go."""
-    found = identify(docs, train(docs)).where((F.col("language") != UNKNOWN) & (F.col("score") >= min_score))
-    kept = found.select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id") == F.col("_kept")).select(*(docs[c] for c in docs.columns))
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("_row"), "text")
+    found = _identified(rows, train(docs), SWITCH_PENALTY)
+    return found.where((F.col("language") != UNKNOWN) & (F.col("score") >= min_score)).select("_row.*")

@@ -127,7 +127,7 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The documents of the mix with all their columns, each as often as it is taken."""
     copies = mix(docs, **settings).where("copies > 0").groupBy(F.col("doc_id").alias("_taken_id")).agg(F.max("copies").alias("_copies"))
     times = F.explode(F.sequence(F.lit(1), F.col("_copies")))
-    return docs.join(copies, F.col("doc_id") == F.col("_taken_id")).withColumn("_copy", times).select(*(docs[c] for c in docs.columns))
+    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_taken_id"))).withColumn("_copy", times).select(*(docs[c] for c in docs.columns))
 
 
 def mix_report(docs: DataFrame) -> DataFrame:

@@ -33,10 +33,11 @@ from pyspark.sql import functions as F
 from civicledger.llm.words import LOWER, TextBlock, hash_spans, mix, random_words, rows_of, split_words, text_blocks
 from civicledger.llm.vectors import smallest_linked
 from civicledger.operators.graph import connected_components
-from civicledger.session import store
+from civicledger.session import discard, run_folder, store, write_table
 
 LARGEST_SET = 1 << 40
 PRODUCT_BLOCKS = 8
+COLUMN_SHARES = 4  # parts in which documents meet by their column blocks
 NEAR = 6  # times the permitted difference within which a document is near its centre
 STAR_ROWS = 2048
 GROUP_ROWS = 8192
@@ -290,31 +291,37 @@ def similar_groups(docs: DataFrame, rule: Similarity = Similarity()) -> DataFram
     case. Documents without words are linked with nothing. Rows with a NULL id
     are left out, and rows that repeat an id count once, with one of their texts.
     """
-    sets = store(document_sets(docs.where("doc_id is not null"), rule), "llm", "ngram_sets")
+    spark = docs.sparkSession
+    work = run_folder(spark, "llm", "ngrams")
+    keep = lambda name, table: write_table(table, f"{work}/{name}")
+    sets = keep("sets", document_sets(docs.where("doc_id is not null"), rule))
     equal = sets.where("n_shingles > 0").groupBy("n_shingles", "mark_a", "mark_b").agg(F.min("doc_id").alias("node"))
     known = sets.select("doc_id", "n_shingles", "mark_a", "mark_b")
-    nodes = store(
-        known.join(equal, ["n_shingles", "mark_a", "mark_b"], "left").select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node")),
-        "llm", "ngram_nodes",
-    )
+    nodes = keep("nodes", known.join(equal, ["n_shingles", "mark_a", "mark_b"], "left").select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node")))
     single = nodes.where("doc_id = node").select("doc_id").distinct()
-    marks = sets.join(single, "doc_id").select(F.explode("blocks").alias("mark"), "doc_id")
-    common = marks.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    met = store(marks.join(common, "mark").distinct(), "llm", "ngram_meetings")
+    # Only one share of the column blocks is shuffled at a time, so they never lie on disk together.
+    for share in range(COLUMN_SHARES):
+        held = F.filter("blocks", lambda mark: F.pmod(mark, F.lit(COLUMN_SHARES)) == share).alias("blocks")
+        marks = sets.select("doc_id", held).join(single, "doc_id").select(F.explode("blocks").alias("mark"), "doc_id")
+        common = marks.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        keep(f"meetings/share={share}", marks.join(common, "mark").distinct())
+    discard(spark, f"{work}/sets")
+    met = spark.read.schema("mark long, doc_id long, n long").parquet(f"{work}/meetings")
 
     weight = met.groupBy("doc_id").agg(F.sum("n").alias("weight"))
     central = met.join(weight, "doc_id").groupBy("mark").agg(F.max(F.struct("weight", "doc_id")).alias("top"))
-    met = store(met.join(central.select("mark", F.col("top.doc_id").alias("centre")), "mark").where("doc_id != centre").select("mark", "doc_id", "centre"), "llm", "ngram_stars")
-    star = store(_star(met.select("doc_id", "centre").distinct(), docs, rule), "llm", "ngram_compared")
+    met = keep("stars", met.join(central.select("mark", F.col("top.doc_id").alias("centre")), "mark").where("doc_id != centre").select("mark", "doc_id", "centre"))
+    discard(spark, f"{work}/meetings")
+    star = keep("compared", _star(met.select("doc_id", "centre").distinct(), docs, rule))
     links = star.where("similar").select(F.col("doc_id").alias("src"), F.col("centre").alias("dst"))
     groups = connected_components(links)
 
     # What is left are pairs around one centre that this does not link yet.
     labelled = star.join(groups, F.col("doc_id") == F.col("node"), "left").withColumn("label", F.coalesce("component", "doc_id"))
     distance = F.col("differing") / F.lit(rule.reach(1)) / F.col("size")
-    near = store(_near_links(labelled.where(distance <= NEAR), rule), "llm", "ngram_links")
+    near = keep("near_links", _near_links(labelled.where(distance <= NEAR), rule))
     far = labelled.where(distance > NEAR * rule.percent / 100 - 1).select("doc_id", "centre", "label", "size", "differing", (distance > NEAR).alias("far"))
-    far = store(met.join(far, ["doc_id", "centre"]), "llm", "ngram_far")
+    far = keep("far", met.join(far, ["doc_id", "centre"]))
     a, b = far.alias("a"), far.alias("b")
     apart = F.abs(F.col("a.differing") - F.col("b.differing"))
     total = F.col("a.size") + F.col("b.size")
@@ -323,17 +330,22 @@ def similar_groups(docs: DataFrame, rule: Similarity = Similarity()) -> DataFram
         (F.col("a.mark") == F.col("b.mark")) & (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.label") != F.col("b.label"))
         & (F.col("a.far") | F.col("b.far")) & (apart * (100 + rule.percent) <= total * (100 - rule.percent)),
     )
-    left = store(left.select(F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst")).distinct(), "llm", "ngram_pairs")
-    more = store(near.unionByName(similar_pairs(left, docs, rule)), "llm", "ngram_links")
+    left = keep("pairs", left.select(F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst")).distinct())
+    more = keep("links", near.unionByName(similar_pairs(left, docs, rule)))
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
 
     found = nodes.join(groups.select(F.col("node").alias("_node"), "component"), F.col("node") == F.col("_node"), "left")
     found = found.select("doc_id", "n_shingles", "node", F.coalesce("component", "node").alias("component_id"))
-    return found.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.min("component_id").alias("component_id"))
+    found = store(found.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.min("component_id").alias("component_id")), "llm", "similar_groups")
+    discard(spark, work)
+    return found
 
 
 def without_near_copies(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
-    """One document of each group of similar ones, the one with the smallest id, with all its columns."""
+    """One document of each group of similar ones, the one with the smallest id, with all its columns.
+
+    Rows with a NULL id all stay.
+    """
     kept = similar_groups(docs, rule).where("doc_id = component_id").select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, F.col("doc_id") == F.col("_kept")).select(*(docs[c] for c in docs.columns))
+    return docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi").unionByName(docs.where("doc_id is null"))

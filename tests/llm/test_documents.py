@@ -206,6 +206,14 @@ def test_every_letter_of_a_long_unseen_word_counts(spark, docs, tokenizer):
     assert whole == pytest.approx(2 * half, rel=0.1)
 
 
+def test_letters_decide_whether_a_text_has_a_language(spark):
+    model = language.train(spark.createDataFrame([("ta ri mo", "aa")] * 5, "text string, lang string"))
+    texts = {"\u0661\u0662\u0663": False, "\u0967 \u0968": False, "\u0e51": False, "12 _ \u20ac": False, "\u02b0": True, "\u0e01": True, "\U0001d400": True, "1a": True}
+    rows = [(i, text) for i, text in enumerate(texts)]
+    got = {r.doc_id: r.language != "und" for r in language.identify(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_rare_language_has_its_own_spellings(spark, tokenizer):
     texts = [(f"the{i} and{i}", "aa") for i in range(20000)] + [("zqxj zqxk zqxv", "bb")]
     groups = ["aa", "bb"]

@@ -10,6 +10,7 @@ def test_stages_keep_their_contract(spark, tmp_path):
     text = lambda: " ".join("".join(rng.choices(["ta", "ri", "mo", "len"], k=3)) for _ in range(60))
     texts = [text() for _ in range(30)]
     rows = [(i, t, "aa", f"s{i % 4}", len(t)) for i, t in enumerate([*texts, texts[0], texts[0]])]
+    rows += [(None, text(), "aa", "s1", 9)]
     rows += [(100, None, "aa", None, None), (101, "", None, "s1", 0), (102, "123", "aa", "s1", 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
@@ -21,5 +22,5 @@ def test_stages_keep_their_contract(spark, tmp_path):
         kept.append({r.doc_id for r in docs.collect()})
         if k < len(corpus_pipeline.STAGES) - 1:
             assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
-    assert kept[0] == kept[1] == set(range(32)) and kept[2] == set(range(30)) and kept[3] == kept[4] <= kept[2]
+    assert kept[0] == kept[1] == {None, *range(32)} and kept[2] == {None, *range(30)} and kept[3] == kept[4] <= kept[2]
     assert corpus_pipeline.run(spark, str(tmp_path)).count() >= len(kept[4])
