@@ -26,6 +26,11 @@ def available() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in PIECES)
 
 
+def shared_ctes(*names: str) -> str:
+    """The CTE pieces of these names, for SQL that is written elsewhere."""
+    return ",\n".join(_strip_comments(_read(n)).strip() for n in names)
+
+
 def _as_of_ctes(moment: str) -> str:
     """Both histories cut back to how they stood at ``moment``."""
     ts = f"TIMESTAMPTZ '{moment}'"

@@ -99,9 +99,9 @@ class HistoryStore:
         g = self.latest_generation()
         return None if g is None else self.read(g)
 
-    def everything(self) -> DataFrame:
-        """All published generations together, for tables that only grow."""
-        paths = [w.path for w in self.generations().values()]
+    def everything(self, before: str | None = None) -> DataFrame:
+        """All published generations (those below ``before``) together, for tables that only grow."""
+        paths = [w.path for g, w in self.generations().items() if before is None or g < before]
         reader = self.spark.read.schema(self.schema)
         return reader.parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
 

@@ -126,11 +126,25 @@ def run_stateful_stream(
     update: Callable[[int, DataFrame], None],
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Run ``update(epoch, batch)`` on every micro-batch landed so far, then stop."""
-    _pair_state_with_checkpoint(spark, store.root, checkpoint)
-    reader = spark.readStream.schema(schemas.CLAIMS)
+    """Run ``update(epoch, batch)`` on every micro-batch of claims landed so far, then stop."""
+    run_feed(landed_feed(spark, source, schemas.CLAIMS, max_files_per_trigger), store, checkpoint, update)
+
+
+def landed_feed(
+    spark: SparkSession, source: str, schema: T.StructType, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The stream of batches landed under ``source``."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.json(source)
+
+
+def run_feed(
+    feed: DataFrame, store: HistoryStore, checkpoint: str, update: Callable[[int, DataFrame], None]
+) -> None:
+    """Run ``update(epoch, batch)`` on every micro-batch that ``feed`` has now, then stop."""
+    _pair_state_with_checkpoint(feed.sparkSession, store.root, checkpoint)
 
     def process(batch: DataFrame, epoch: int) -> None:
         # The update reads its micro-batch several times; parse the files once.
@@ -141,8 +155,7 @@ def run_stateful_stream(
             batch.unpersist()
 
     query = (
-        reader.json(source)
-        .writeStream.foreachBatch(process)
+        feed.writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
