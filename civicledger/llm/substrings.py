@@ -32,7 +32,7 @@ SHARD_BYTES = 4 << 20
 ORDERED_SYMBOLS = 16  # longest window that an index can look up, plus one
 _FACTORS = random_words(64, 5) | np.uint64(1)
 _BELOW = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
-SEGMENTS = "shard long, settled boolean, docs binary, starts binary, windows binary, symbols binary, prints binary"
+SEGMENTS = "shard long, settled boolean, docs binary, texts binary, starts binary, windows binary, symbols binary, prints binary"
 
 
 def _sort_by_two(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -118,7 +118,7 @@ def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(x, _ahead(x, width - size))
 
 
-def _segments(ids: np.ndarray, block: TextBlock, window: int, shards: int) -> Iterator[pa.RecordBatch]:
+def _segments(ids: np.ndarray, texts: np.ndarray, block: TextBlock, window: int, shards: int) -> Iterator[pa.RecordBatch]:
     words = split_words(block)
     tokens = hash_spans(block.data, words.starts, words.ends)
     per_row = np.bincount(words.row, minlength=len(ids))
@@ -156,12 +156,12 @@ def _segments(ids: np.ndarray, block: TextBlock, window: int, shards: int) -> It
     total = lambda x: np.add.reduceat(x, group)
     yield pa.RecordBatch.from_arrays(
         [
-            pa.array(shard[place][group]), pa.array(settled[place][group]), binary_column(doc[place], sizes),
+            pa.array(shard[place][group]), pa.array(settled[place][group]), binary_column(doc[place], sizes), binary_column(texts[words.row[begin]], sizes),
             binary_column(begin - first[words.row[begin]], sizes), binary_column(count[place], sizes),
             binary_column((tokens[letters] >> np.uint64(56)).astype(np.uint8), total(np.where(n > 0, n + window - 1, 0))),
             binary_column((prints[marks] >> np.uint64(32)).astype(np.uint32), total(n)),
         ],
-        ["shard", "settled", "docs", "starts", "windows", "symbols", "prints"],
+        ["shard", "settled", "docs", "texts", "starts", "windows", "symbols", "prints"],
     )
 
 
@@ -172,34 +172,39 @@ def _laid(table: pa.Table, name: str, kind: type) -> np.ndarray:
 def _repeats(table: pa.Table, window: int) -> pa.Table:
     """Runs of words in a shard that also start in a document with a smaller id."""
     known = table.filter(table.column("settled"))
-    doc, start, count = (_laid(known, c, np.int64) for c in ("docs", "starts", "windows"))
-    found = [(doc, start, start + count + window - 1)]
+    doc, text_hash, start, count = (_laid(known, c, np.int64) for c in ("docs", "texts", "starts", "windows"))
+    found = [(doc, text_hash, start, start + count + window - 1)]
     fresh = table.filter(pc.invert(table.column("settled")))
-    doc, start, count = (_laid(fresh, c, np.int64) for c in ("docs", "starts", "windows"))
+    doc, text_hash, start, count = (_laid(fresh, c, np.int64) for c in ("docs", "texts", "starts", "windows"))
     if len(doc):
         text, prints = _laid(fresh, "symbols", np.uint8), _laid(fresh, "prints", np.uint32)
         at, place, _ = span_bytes(np.cumsum(count + window - 1) - count - window + 1, np.cumsum(count + window - 1) - window + 1)
         _, hit, low = FMIndex(text).matches(text, at, window)
-        owner, word = np.repeat(doc, count)[hit], (np.repeat(start, count) + place)[hit]
-        order = np.lexsort((owner, prints[hit], low))
-        low, mark, owner, word = low[order], prints[hit][order], owner[order], word[order]
+        segment, word = np.repeat(np.arange(len(doc)), count)[hit], (np.repeat(start, count) + place)[hit]
+        order = np.lexsort((doc[segment], prints[hit], low))
+        low, mark, segment, word = low[order], prints[hit][order], segment[order], word[order]
+        owner = doc[segment]
         new = np.ones(len(order), bool)
         new[1:] = (low[1:] != low[:-1]) | (mark[1:] != mark[:-1])
         smallest = owner[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))] if len(order) else owner
-        owner, word = owner[owner > smallest], word[owner > smallest]
-        order = np.lexsort((word, owner))
-        owner, word = owner[order], word[order]
-        head = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (word[1:] > word[:-1] + 1)])) if len(owner) else np.zeros(0, int)
-        last = np.append(head[1:], len(owner)) - 1 if len(head) else head
-        found.append((owner[head], word[head], word[last] + window))
-    return pa.table([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], ["doc_id", "start", "stop"])
+        later = owner > smallest
+        owner, own_text, word = owner[later], text_hash[segment[later]], word[later]
+        order = np.lexsort((word, own_text, owner))
+        owner, own_text, word = owner[order], own_text[order], word[order]
+        new = np.ones(len(order), bool)
+        new[1:] = (owner[1:] != owner[:-1]) | (own_text[1:] != own_text[:-1]) | (word[1:] > word[:-1] + 1)
+        head = np.flatnonzero(new)
+        last = np.append(head[1:], len(owner))[: len(head)] - 1
+        found.append((owner[head], own_text[head], word[head], word[last] + window))
+    return pa.table([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], ["doc_id", "text_hash", "start", "stop"])
 
 
 def repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
-    """``(doc_id, start, stop)``: runs of words, by their number in the text, that repeat an earlier document.
+    """``(doc_id, text_hash, start, stop)``: runs of words, by their number in the text, that repeat an earlier document.
 
     Each word lies in ``window`` successive words that also start in a document
-    with a smaller ``doc_id``. Runs of one document may overlap.
+    with a smaller ``doc_id``. Runs of one document may overlap. ``text_hash``
+    (Spark's ``xxhash64``) tells the texts apart where several have one id.
     """
     if not 3 <= window < ORDERED_SYMBOLS:
         raise ValueError(f"window must be from 3 to {ORDERED_SYMBOLS - 1}")
@@ -208,12 +213,13 @@ def repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
+            ids, hashes = batch.column(0).to_numpy(), batch.column(2).to_numpy()
             for block in text_blocks(batch.column(1)):
-                yield from _segments(ids[block.first : block.first + len(block.offsets) - 1], block, window, shards)
+                rows = slice(block.first, block.first + len(block.offsets) - 1)
+                yield from _segments(ids[rows], hashes[rows], block, window, shards)
 
-    dealt = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInArrow(deal, SEGMENTS)
-    return dealt.groupBy("shard").applyInArrow(lambda table: _repeats(table, window), "doc_id long, start long, stop long")
+    dealt = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text")).where("doc_id is not null").mapInArrow(deal, SEGMENTS)
+    return dealt.groupBy("shard").applyInArrow(lambda table: _repeats(table, window), "doc_id long, text_hash long, start long, stop long")
 
 
 def without_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
@@ -221,10 +227,12 @@ def without_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
 
     Kept words are joined by single spaces. Windows are judged on the input, not
     on what is left. A NULL text has no words. Rows with a NULL id are kept whole.
+    Where several rows have one id, each loses what its own text repeats.
     """
     runs = store(repeated_passages(docs, window), "llm", "passages")
-    runs = runs.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
-    joined = docs.select(F.col("doc_id").cast("long"), "text").join(runs, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "starts", "stops")
+    runs = runs.groupBy(F.col("doc_id").alias("_id"), "text_hash").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
+    own = (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("text_hash"))
+    joined = docs.select(F.col("doc_id").cast("long"), "text").join(runs, own, "left").select("doc_id", "text", "starts", "stops")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -236,3 +236,13 @@ def test_lattice_adds_up_all_segmentations():
 def test_digest_of_kept_text(docs):
     report = {r.doc_id: r.kept_sha256 for r in substrings.repeat_report(docs).collect()}
     assert report[0] == hashlib.sha256(b"").hexdigest()
+
+
+def test_texts_that_share_an_id_lose_only_their_own_repeats(spark):
+    words = [f"w{i}" for i in range(50)]
+    other = " ".join(f"v{i}" for i in range(50))
+    repeat = " ".join(["new", *words[:40], "end"])
+    rows = [(1, " ".join(words)), (5, repeat), (5, "a b c"), (5, other), (5, repeat), (6, " ".join(f"u{i}" for i in range(50)))]
+    got = substrings.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = [(i, "new end" if text == repeat else text) for i, text in rows]
+    assert sorted((r.doc_id, r.text) for r in got) == sorted(kept)
