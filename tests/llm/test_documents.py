@@ -217,7 +217,7 @@ def test_letters_decide_whether_a_text_has_a_language(spark):
 def test_rare_language_has_its_own_spellings(spark, tokenizer):
     texts = [(f"the{i} and{i}", "aa") for i in range(20000)] + [("zqxj zqxk zqxv", "bb")]
     groups = ["aa", "bb"]
-    counts = likelihood.count_words(spark.createDataFrame(texts, "text string, lang string"), groups).checkpoint()
+    counts = likelihood.count_words(spark.createDataFrame(texts, "text string, lang string").selectExpr("*", "true AS learn"), groups).checkpoint()
     lattice = likelihood.fit_lattice(counts, tokenizer, groups)
     aa, bb = lattice.spell(np.frombuffer(b"zqxw", np.uint8), np.array([0]), np.array([4]))[0]
     assert np.isfinite([aa, bb]).all() and bb > aa + 5
@@ -246,3 +246,55 @@ def test_texts_that_share_an_id_lose_only_their_own_repeats(spark):
     got = substrings.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     kept = [(i, "new end" if text == repeat else text) for i, text in rows]
     assert sorted((r.doc_id, r.text) for r in got) == sorted(kept)
+
+
+def test_score_is_the_probability_of_all_words(spark, tokenizer, monkeypatch):
+    """Counts, borrowed counts and spellings, put together word by word for a corpus made up for the test."""
+    long = "international" * 3
+    training = [("ta ri ta mo", "aa"), (f"ta {long}", "aa"), ("len ri", "bb"), ("", None)]
+    texts = [(1, "Ta ri new"), (1, "Ta ri new"), (1, "other"), (None, f"{long}s ta ta"), (2, None), (3, "zq " * 50)]
+    learned = spark.createDataFrame(training, "text string, lang string")
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    groups = ["aa", "bb", None]
+    model = likelihood.fit_lattice(likelihood.count_words(learned.selectExpr("*", "true AS learn"), groups), tokenizer, groups)
+    counts = [Counter(w for t, lang in training if lang == g for w in [*split(t), None]) for g in groups]
+    total = sum(counts, Counter())
+    size, rows = sum(total.values()), np.array([c[None] for c in counts])
+
+    def score(text):
+        found = []
+        for i, own in enumerate(counts):
+            n = sum(own.values())
+            borrowed, spelled = 0.02 * n / size, (len(total) + 1) * (n + 1) / (size + len(groups))
+            p = (rows[i] + 1) / (rows.sum() + len(groups))
+            for w in [*split((text or "").lower()), None]:
+                letters = np.frombuffer((w or "").encode(), np.uint8)
+                spelling = 0 if w is None else np.exp(model.spell(letters, np.array([0]), np.array([len(letters)]))[0, i])
+                p *= (own[w] + borrowed * total[w] + spelled * spelling) / (n + borrowed * size + spelled)
+            found.append(p)
+        return np.log10(sum(found))
+
+    want = sorted((i or 0, len(split(t)) + 1, score(t)) for i, t in texts if i != 3)
+    for frequent in (1 << 17, 2, 0):
+        monkeypatch.setattr(likelihood, "FREQUENT_WORDS", frequent)
+        got = likelihood.score_texts(docs, learned, tokenizer).collect()
+        assert len(got) == len(texts) and all(np.isfinite(r.score) for r in got)
+        rest = sorted((r.doc_id or 0, r.n_tokens, r.score) for r in got if r.doc_id != 3)
+        assert [x[:2] for x in rest] == [x[:2] for x in want]
+        assert [x[2] for x in rest] == pytest.approx([x[2] for x in want], rel=1e-6)
+
+
+def test_long_words_add_up_all_segmentations():
+    pieces = [b" ", b"a", b"b", b"ab", b"ba", b"abab"]
+    lattice = likelihood.Lattice(pieces)
+    weight = dict(zip(pieces, [0.2, 0.1, 0.1, 0.2, 0.1, 0.2], strict=True))
+    lattice.scores = np.log(np.array([[weight[p]] for p in pieces]))
+    word = b"ab" * 40 + b"ba" * 20
+    text = b" " + word
+    ways = [1.0] + [0.0] * len(text)
+    for i in range(1, len(text) + 1):
+        ways[i] = sum(ways[i - len(p)] * weight[p] for p in pieces if text[:i].endswith(p))
+    data, start, end = np.frombuffer(word, np.uint8), np.array([0]), np.array([len(word)])
+    assert np.exp(lattice.spell(data, start, end)[0, 0]) == pytest.approx(ways[-1])
+    counts = lattice.expected(data, start, end, np.ones((1, 1)))[:, 0]
+    assert counts @ [len(p) for p in pieces] == pytest.approx(len(text))
