@@ -39,11 +39,22 @@ class Lattice:
     """Marginal log probability of spellings under unigram scores of vocabulary pieces, one column of scores per language.
 
     The pieces form a prefix tree. ``child`` has a row for every prefix that goes
-    on, and one of zeros for all that don't.
+    on, and one of zeros for all that don't. It is large and quickly built, so
+    every process builds its own.
     """
 
     def __init__(self, pieces: list[bytes]):
-        self.scores, self.end = np.zeros((len(pieces), 1)), np.zeros(1)
+        self.pieces, self.scores, self.end = pieces, np.zeros((len(pieces), 1)), np.zeros(1)
+        self._plant(pieces)
+
+    def __getstate__(self) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        return self.pieces, self.scores, self.end
+
+    def __setstate__(self, state: tuple[list[bytes], np.ndarray, np.ndarray]) -> None:
+        self.pieces, self.scores, self.end = state
+        self._plant(self.pieces)
+
+    def _plant(self, pieces: list[bytes]) -> None:
         prefixes = {p[:k] for p in pieces for k in range(len(p) + 1)}
         inner = {p[:-1] for p in prefixes if p} | {b""}
         number = {p: i for i, p in enumerate(sorted(prefixes, key=lambda p: (p not in inner, len(p), p)))}
