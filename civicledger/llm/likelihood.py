@@ -26,7 +26,7 @@ from civicledger.llm import bpe
 from civicledger.llm.words import LOWER, TextBlock, Words, binary_column, hash_spans, span_bytes, split_words, text_blocks
 from civicledger.session import discard, run_folder, write_table
 
-FREQUENT_WORDS = 1 << 17
+FREQUENT_WORDS = 1 << 18
 BORROWED = 0.02
 SMALLEST_COUNT = 0.01
 CELLS = 1 << 20
@@ -249,15 +249,22 @@ def score_texts(docs: DataFrame, training: DataFrame, tokenizer: str) -> DataFra
     consists of its end. Languages come from the training texts; NULL is one of
     them. Repeated rows and rows without an id have results of their own.
     """
+    return _score(docs, _marked(training, F.lit(True)).unionByName(_marked(docs.withColumn("lang", F.lit(None)), F.lit(False))), tokenizer)
+
+
+def _marked(texts: DataFrame, learn: Column) -> DataFrame:
+    return texts.select("text", F.col("lang").cast("string").alias("lang"), learn.alias("learn"))
+
+
+def _score(docs: DataFrame, corpus: DataFrame, tokenizer: str) -> DataFrame:
+    """Scores of ``docs``; ``corpus`` holds their texts too, and marks those to learn from."""
     spark = docs.sparkSession
-    training = training.select("text", F.col("lang").cast("string").alias("lang"), F.lit(True).alias("learn"))
-    per_group = training.groupBy("lang").count().collect()
+    per_group = corpus.where("learn").groupBy("lang").count().collect()
     groups = sorted((r["lang"] for r in per_group), key=lambda x: (x is None, x or "")) or [None]
     ends = np.array([next((r["count"] for r in per_group if r["lang"] == g), 0) for g in groups], float)
     names, logs_of = ([f"{kind}_{i}" for i in range(len(groups))] for kind in ("n", "log"))
-    others = docs.select("text", F.lit(None).cast("string").alias("lang"), F.lit(False).alias("learn"))
     folder = run_folder(spark, "llm", "word_counts")
-    counts = write_table(count_words(training.unionByName(others), groups), folder)
+    counts = write_table(count_words(corpus, groups), folder)
     all_of = reduce(lambda a, b: a + b, (F.col(n) for n in names))
     sums = counts.agg(F.count_if(all_of > 0).alias("v"), *(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names)).first()
     sizes = np.array([sums[n] for n in names], float) + ends
@@ -353,6 +360,6 @@ def _log_sum(logs: list[Column]) -> Column:
 def likelihood_report(docs: DataFrame, tokenizer: str, folds: int = 7, fold: int = 2) -> DataFrame:
     """Scores of every document under a model that never saw one fold of them."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
-    return score_texts(docs, docs.where(~held_out), tokenizer).select(
+    return _score(docs, _marked(docs, ~held_out), tokenizer).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )

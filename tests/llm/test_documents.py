@@ -275,7 +275,7 @@ def test_score_is_the_probability_of_all_words(spark, tokenizer, monkeypatch):
         return np.log10(sum(found))
 
     want = sorted((i or 0, len(split(t)) + 1, score(t)) for i, t in texts if i != 3)
-    for frequent in (1 << 17, 2, 0):
+    for frequent in (1 << 18, 2, 0):
         monkeypatch.setattr(likelihood, "FREQUENT_WORDS", frequent)
         got = likelihood.score_texts(docs, learned, tokenizer).collect()
         assert len(got) == len(texts) and all(np.isfinite(r.score) for r in got)
