@@ -29,7 +29,7 @@ from civicledger.plans import gold, models, snapshots
 from civicledger.session import dataset_folder, use_utc
 from civicledger.sources import tables
 from civicledger.sources.history_store import HistoryStore
-from civicledger.sources.inputs import input_mark
+from civicledger.sources.inputs import input_mark, sized_shuffles
 from civicledger.sources.tables import read_table
 
 FCT_STORE = "fct_expenses"
@@ -91,9 +91,11 @@ class Warehouse:
         if not self.stored or self.as_of is not None:
             return compute()
         store = HistoryStore(self.spark, dataset_folder(self.spark, self.root, name), schema)
-        generation = input_mark(self.spark, [tables.table_path(self.root, n) for n in inputs])
+        paths = [tables.table_path(self.root, n) for n in inputs]
+        generation = input_mark(self.spark, paths)
         if not store.has_generation(generation):
-            store.publish(compute(), generation)
+            with sized_shuffles(self.spark, paths):
+                store.publish(compute(), generation)
         self.stored_paths[name] = store.path_of(generation)
         return store.read(generation)
 

@@ -2,11 +2,15 @@
 
 import contextlib
 import io
+import os
 import re
 
+from civicledger import schemas
 from civicledger.plans import approximate, snapshots
 from civicledger.plans.warehouse import Warehouse
-from civicledger.sources import tables
+from civicledger.session import run_folder
+from civicledger.sources import inputs, tables
+from civicledger.sources.history_store import HistoryStore
 
 
 def plan_of(df) -> str:
@@ -63,3 +67,19 @@ def test_name_variants_shuffle_once(spark, small):
 def test_claim_history_sorts_once(spark, small):
     plan = plan_of(snapshots.build_claim_history(tables.claim_batches(spark, small)))
     assert len(re.findall(r"^\(\d+\) Sort\s*$", plan, re.M)) == 1
+
+
+def test_history_build_takes_more_partitions_for_more_bytes(spark, small, monkeypatch):
+    monkeypatch.setattr(inputs, "PARTITION_BYTES", 1 << 14)
+    plans = []
+
+    def fold(history, claims):
+        built = snapshots.fold_claim_history(history, claims)
+        plans.append(plan_of(built))
+        return built
+
+    store = HistoryStore(spark, run_folder(spark, "test-plans"), schemas.CLAIM_HISTORY)
+    snapshots.current_history(store, small, tables.claim_batches(spark, small), fold, names=("claim_batches",))
+    size = os.path.getsize(f"{small}/claim_batches.parquet")
+    assert re.search(r"hashpartitioning\(id#\d+, (\d+)\)", plans[0])[1] == str(size >> 14)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
