@@ -56,3 +56,10 @@ def test_inferred_scan_keeps_partition_text_and_prunes(spark):
     assert landing.scan_batches(spark, path, schemas.ROSTER, month="04").count() == 0
     both = landing.union_batches(only, only.drop("email"))
     assert both.count() == 4 and both.where("email is null").count() == 3
+
+
+def test_landed_files_are_compressed(spark):
+    path = job_folder(spark, "test-landing", uuid.uuid4().hex)
+    landing.write_batches(spark.createDataFrame(_roster_rows(), schemas.ROSTER), path)
+    files = landing.scan_batches(spark, path, schemas.ROSTER).inputFiles()
+    assert len(files) == 2 and all(f.endswith(".json.gz") for f in files)
