@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from civicledger import schemas
 from civicledger.plans import snapshots
 from civicledger.sources.history_store import HistoryStore
+from civicledger.sources.inputs import sized_shuffles
 
 Fold = Callable[[DataFrame | None, DataFrame], DataFrame]
 
@@ -78,8 +79,13 @@ def run_fold_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.json(source)
+
+    def process(batch: DataFrame, _epoch: int) -> None:
+        with sized_shuffles(batch.sparkSession, [source]):
+            apply_batch(batch, lambda: spark.read.schema(schema).json(source), store, fold, initial)
+
     query = (
-        stream.writeStream.foreachBatch(lambda df, _epoch: apply_batch(df, lambda: spark.read.schema(schema).json(source), store, fold, initial))
+        stream.writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
