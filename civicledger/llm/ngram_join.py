@@ -7,8 +7,10 @@ taken by blocks of columns, and only where a pair can still reach the threshold:
 * Two sets of sizes a and b that reach similarity t differ in at most
   (1 - t) / (1 + t) * (a + b) n-grams. If the columns are cut into more blocks
   than that, the two documents agree entirely in at least one block. So only
-  documents with an equal block meet, and a common phrase alone brings no
-  documents together.
+  documents with an equal block meet. The documents agree in some blocks more
+  than that, so each can leave out as many of its most frequent blocks. These are
+  the ones that a common phrase fills, which would bring together documents that
+  have little else in common.
 * For these pairs, overlaps are accumulated block by block. A pair is discarded
   as soon as it differs in more n-grams than its sizes allow.
 
@@ -16,7 +18,8 @@ Documents with equal sets are one node. Each document is first compared with
 the most central document of its block. Pairs that this links, directly or
 through others, need no comparison of their own. Other pairs near the same
 centre are compared by what sets them apart from it, and pairs far from it by
-their whole sets, unless their distances from it already rule them out. So the
+their whole sets, unless their distances from it or their sketches already rule
+them out. So the
 components are exact, and a large group of near copies isn't spelled out in pairs.
 """
 
@@ -27,7 +30,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicledger.llm.words import LOWER, TextBlock, hash_spans, mix, random_words, rows_of, split_words, text_blocks
@@ -41,7 +44,8 @@ COLUMN_SHARES = 4  # parts in which documents meet by their column blocks
 NEAR = 6  # times the permitted difference within which a document is near its centre
 STAR_ROWS = 2048
 GROUP_ROWS = 8192
-SETS_SCHEMA = "doc_id long, n_shingles long, mark_a long, mark_b long, blocks array<long>"
+SKETCH_WORDS = 16
+SETS_SCHEMA = "doc_id long, n_shingles long, mark_a long, mark_b long, blocks array<long>, spare array<int>"
 _FACTORS = random_words(64, 3) | np.uint64(1)
 _SALT = random_words(8, 4)
 
@@ -99,11 +103,15 @@ def shingle_sets(block: TextBlock, words: int) -> tuple[np.ndarray, np.ndarray]:
     return row[new], hashes[new]
 
 
-def _block_marks(row: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, rule: Similarity) -> tuple[np.ndarray, np.ndarray]:
-    """(row, mark) of the column blocks by which each set may meet similar ones."""
+def _block_marks(row: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, rule: Similarity) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, mark) of the column blocks by which each set may meet similar ones, and how many of them it can spare.
+
+    A set has marks of one or two neighbouring size classes, those of odd ones below zero.
+    The spare marks are counted for each set: of its even size class, then of its odd one.
+    """
     bounds = rule.size_classes()
     own = np.searchsorted(bounds, sizes, "right") - 1
-    rows, marks = [], []
+    rows, marks, spares = [], [], np.zeros((len(sizes), 2), np.int32)
     for step in (0, 1):
         level = own + step
         reaches = (sizes > 0) & (sizes * 100 // rule.percent >= bounds[level])
@@ -120,21 +128,24 @@ def _block_marks(row: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, rule: S
         new[1:] = (r[1:] != r[:-1]) | (part[1:] != part[:-1])
         at = np.flatnonzero(new)
         salt = mix(level[r[at]].astype(np.uint64) * _SALT[0] + part[at] * _SALT[1])
+        odd = (level & 1).astype(np.uint64) << np.uint64(63)
         rows.append(r[at])
-        marks.append(mix(np.add.reduceat(mix(h ^ _SALT[2]), at) + salt))
+        marks.append(mix(np.add.reduceat(mix(h ^ _SALT[2]), at) + salt) >> np.uint64(1) | odd[r[at]])
         # Sets with more empty blocks than are to spare may agree in empty blocks only. They also meet
         # by single n-grams: similar sets share one among their smallest hashes.
         filled = np.bincount(r[at], minlength=len(sizes))
-        sparse = reaches & (blocks.astype(np.int64) - filled > spare)
+        left = spare - (blocks.astype(np.int64) - filled)
+        spares[np.arange(len(sizes)), level & 1] = np.where(reaches, np.maximum(left, 0), 0)
+        sparse = reaches & (left < 0)
         begin = np.searchsorted(r, np.arange(len(sizes)))
         place = np.arange(len(r)) - begin[r]
         prefix = sizes - -(-sizes * rule.percent // 100) + 1
         single = sparse[r] & (place < prefix[r])
         rows.append(r[single])
-        marks.append(mix(h[single] + _SALT[3] * level[r[single]].astype(np.uint64)))
+        marks.append(mix(h[single] + _SALT[3] * level[r[single]].astype(np.uint64)) >> np.uint64(1) | odd[r[single]])
     if not rows:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    return np.concatenate(rows), np.concatenate(marks)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), spares
+    return np.concatenate(rows), np.concatenate(marks), spares
 
 
 def document_sets(docs: DataFrame, rule: Similarity) -> DataFrame:
@@ -149,13 +160,14 @@ def document_sets(docs: DataFrame, rule: Similarity) -> DataFrame:
                 begin = np.append(np.searchsorted(row, np.arange(n)), len(row))
                 totals = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes ^ s), dtype=np.uint64)]) for s in _SALT[4:6]]
                 marks = [(t[begin[1:]] - t[begin[:-1]]).view(np.int64) for t in totals]
-                at, blocks = _block_marks(row, hashes, sizes, rule)
+                at, blocks, spare = _block_marks(row, hashes, sizes, rule)
                 order = np.argsort(at, kind="stable")
                 offsets = np.concatenate([[0], np.cumsum(np.bincount(at, minlength=n))]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(blocks[order].view(np.int64)))
+                spares = pa.ListArray.from_arrays(pa.array(np.arange(0, 2 * n + 1, 2, dtype=np.int32)), pa.array(spare.ravel()))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(block.first, n), pa.array(sizes), *map(pa.array, marks), lists],
-                    ["doc_id", "n_shingles", "mark_a", "mark_b", "blocks"],
+                    [batch.column(0).slice(block.first, n), pa.array(sizes), *map(pa.array, marks), lists, spares],
+                    ["doc_id", "n_shingles", "mark_a", "mark_b", "blocks", "spare"],
                 )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, SETS_SCHEMA)
@@ -205,8 +217,19 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, rule: Similarity) -> DataFr
 
 
 
+def _sketch(row: np.ndarray, hashes: np.ndarray, n: int) -> pa.Array:
+    """For each set, whether the number of its n-grams in each of 64 * SKETCH_WORDS bins is odd, as bits.
+
+    Two sets differ in at least as many n-grams as their sketches in bits.
+    """
+    bits = np.zeros(n * SKETCH_WORDS, np.uint64)
+    h = mix(hashes ^ _SALT[6])
+    np.bitwise_xor.at(bits, row * SKETCH_WORDS + ((h >> np.uint64(6)) % np.uint64(SKETCH_WORDS)).astype(np.int64), np.uint64(1) << (h & np.uint64(63)))
+    return pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * SKETCH_WORDS), pa.array(bits.view(np.int64)))
+
+
 def _star(pairs: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
-    """Compare documents with their centre: set size, number of differing n-grams, and these n-grams if they are few."""
+    """Compare documents with their centre: set size, sketch, number of differing n-grams, and these n-grams if they are few."""
     texts = docs.select(F.col("doc_id").cast("long").alias("_id"), "text")
     both = (
         pairs.join(texts, F.col("doc_id") == F.col("_id")).select("doc_id", "centre", F.col("text").alias("one"))
@@ -216,7 +239,8 @@ def _star(pairs: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, row, hashes, size, total in _set_pairs(batch, rule):
-                n = len(size)
+                n, own = len(size), size.sum()
+                sketch = _sketch(row[:own], hashes[:own], n)
                 order = np.lexsort((hashes, row))
                 row, hashes = row[order], hashes[order]
                 twice = (row[1:] == row[:-1]) & (hashes[1:] == hashes[:-1])
@@ -224,14 +248,14 @@ def _star(pairs: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
                 differing = np.bincount(row[alone], minlength=n)
                 alone &= (differing <= NEAR * rule.reach(size))[row]
                 offsets = np.concatenate([[0], np.cumsum(np.bincount(row[alone], minlength=n))]).astype(np.int32)
-                own = batch.slice(block.first, n)
+                ids = batch.slice(block.first, n)
                 yield pa.RecordBatch.from_arrays(
-                    [own.column(0), own.column(1), pa.array(size), pa.array(differing), pa.array(rule.similar(total, differing)),
+                    [ids.column(0), ids.column(1), pa.array(size), sketch, pa.array(differing), pa.array(rule.similar(total, differing)),
                      pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes[alone].view(np.int64)))],
-                    ["doc_id", "centre", "size", "differing", "similar", "delta"],
+                    ["doc_id", "centre", "size", "sketch", "differing", "similar", "delta"],
                 )
 
-    return both.mapInArrow(run, "doc_id long, centre long, size long, differing long, similar boolean, delta array<long>")
+    return both.mapInArrow(run, "doc_id long, centre long, size long, sketch array<long>, differing long, similar boolean, delta array<long>")
 
 
 def _near_links(near: DataFrame, rule: Similarity) -> DataFrame:
@@ -302,11 +326,15 @@ def similar_groups(docs: DataFrame, rule: Similarity = Similarity()) -> DataFram
     # Only one share of the column blocks is shuffled at a time, so they never lie on disk together.
     for share in range(COLUMN_SHARES):
         held = F.filter("blocks", lambda mark: F.pmod(mark, F.lit(COLUMN_SHARES)) == share).alias("blocks")
-        marks = sets.select("doc_id", held).join(single, "doc_id").select(F.explode("blocks").alias("mark"), "doc_id")
+        marks = sets.select("doc_id", held, "spare").join(single, "doc_id").select(F.explode("blocks").alias("mark"), "doc_id", "spare")
+        marks = marks.select("mark", "doc_id", F.when(F.col("mark") < 0, F.col("spare")[1]).otherwise(F.col("spare")[0]).alias("spare"))
         common = marks.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         keep(f"meetings/share={share}", marks.join(common, "mark").distinct())
     discard(spark, f"{work}/sets")
-    met = spark.read.schema("mark long, doc_id long, n long").parquet(f"{work}/meetings")
+    met = spark.read.schema("mark long, doc_id long, spare int, n long").parquet(f"{work}/meetings")
+    # Two similar documents share more marks than either can spare, so they keep the rarest shared one.
+    frequent = Window.partitionBy("doc_id", F.col("mark") < 0).orderBy(F.desc("n"), F.desc("mark"))
+    met = keep("rarer", met.withColumn("place", F.row_number().over(frequent)).where("place > spare").select("mark", "doc_id", "n").distinct())
 
     weight = met.groupBy("doc_id").agg(F.sum("n").alias("weight"))
     central = met.join(weight, "doc_id").groupBy("mark").agg(F.max(F.struct("weight", "doc_id")).alias("top"))
@@ -320,15 +348,16 @@ def similar_groups(docs: DataFrame, rule: Similarity = Similarity()) -> DataFram
     labelled = star.join(groups, F.col("doc_id") == F.col("node"), "left").withColumn("label", F.coalesce("component", "doc_id"))
     distance = F.col("differing") / F.lit(rule.reach(1)) / F.col("size")
     near = keep("near_links", _near_links(labelled.where(distance <= NEAR), rule))
-    far = labelled.where(distance > NEAR * rule.percent / 100 - 1).select("doc_id", "centre", "label", "size", "differing", (distance > NEAR).alias("far"))
+    far = labelled.where(distance > NEAR * rule.percent / 100 - 1).select("doc_id", "centre", "label", "size", "sketch", "differing", (distance > NEAR).alias("far"))
     far = keep("far", met.join(far, ["doc_id", "centre"]))
     a, b = far.alias("a"), far.alias("b")
     apart = F.abs(F.col("a.differing") - F.col("b.differing"))
     total = F.col("a.size") + F.col("b.size")
+    bits = sum(F.bit_count(F.col("a.sketch")[k].bitwiseXOR(F.col("b.sketch")[k])) for k in range(SKETCH_WORDS))
     left = a.join(
         b,
         (F.col("a.mark") == F.col("b.mark")) & (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.label") != F.col("b.label"))
-        & (F.col("a.far") | F.col("b.far")) & (apart * (100 + rule.percent) <= total * (100 - rule.percent)),
+        & (F.col("a.far") | F.col("b.far")) & (F.greatest(apart, bits) * (100 + rule.percent) <= total * (100 - rule.percent)),
     )
     left = keep("pairs", left.select(F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst")).distinct())
     more = keep("links", near.unionByName(similar_pairs(left, docs, rule)))

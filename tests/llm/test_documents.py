@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from civicledger.llm import bpe, language, lines, likelihood, mixing, substrings, tokens
+from civicledger.llm import bpe, language, lines, likelihood, mixing, ngram_join, substrings, tokens
 from civicledger.llm.ngram_join import Similarity, similar_groups, without_near_copies
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, node long, word string"
@@ -70,6 +70,19 @@ def test_similar_groups(docs, rows, words, percent):
     assert got == {i: (len(s), label[i]) for i, s in sets.items()}
 
 
+def test_a_shared_passage_brings_no_documents_together(spark, monkeypatch):
+    """Documents with a passage in common, all invented, are told apart without comparing their texts in pairs."""
+    rng = random.Random(8)
+    text = lambda n: " ".join("".join(rng.choices(SYLLABLES, k=4)) for _ in range(n))
+    passage = text(40)
+    docs = spark.createDataFrame([(i, f"{text(100)} {passage}") for i in range(200)], "doc_id long, text string")
+    compared = []
+    exact = ngram_join.similar_pairs
+    monkeypatch.setattr(ngram_join, "similar_pairs", lambda pairs, *rest: compared.append(pairs.count()) or exact(pairs, *rest))
+    assert similar_groups(docs).where("doc_id = component_id").count() == 200
+    assert compared == [0]
+
+
 def test_near_copies_keep_one_row_with_all_columns(docs, empty):
     kept = without_near_copies(docs)
     assert kept.columns == docs.columns
