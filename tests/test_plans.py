@@ -83,3 +83,12 @@ def test_history_build_takes_more_partitions_for_more_bytes(spark, small, monkey
     size = os.path.getsize(f"{small}/claim_batches.parquet")
     assert re.search(r"hashpartitioning\(id#\d+, (\d+)\)", plans[0])[1] == str(size >> 14)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_sized_shuffles_stay_apart_when_merged(spark, tmp_path):
+    """Partitions that fit in memory aren't merged into ones that don't."""
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    with inputs.sized_shuffles(spark, [str(tmp_path)]):
+        assert int(spark.conf.get(size)) == inputs.PARTITION_BYTES
+    assert spark.conf.get(size) == before
