@@ -148,7 +148,7 @@ def late_batches(
             *parts, place.alias("place"),
             F.coalesce("_was", F.date_add(_landed_on(dates), DAYS_LATE) < F.col("_ahead"), F.lit(False)).alias("too_late"),
         )
-        per_claim = batch.groupBy(*parts, "id").agg(F.count(F.lit(1)).alias("rows")).join(dates, list(parts))
+        per_claim = batch.groupBy(*parts, "id").agg(F.count(F.lit(1)).alias("rows")).join(F.broadcast(dates), list(parts))
         first = F.min(F.when(~F.col("too_late"), F.col("place"))).over(Window.partitionBy("id"))
         per_claim = per_claim.withColumn("new", F.coalesce(first >= F.col("place"), F.lit(True)))
         known = seen.everything(before=name).withColumn("_seen", F.lit(True))
@@ -157,7 +157,7 @@ def late_batches(
             "new", F.col("new") & F.col("_seen").isNull() & F.col("_again").isNull()
         ).persist()
         try:
-            late.publish(batch.join(dates.where("too_late"), list(parts), "left_semi"), name)
+            late.publish(batch.join(F.broadcast(dates.where("too_late")), list(parts), "left_semi"), name)
             seen.publish(per_claim.where("new and not too_late"), name)
             totals = per_claim.groupBy(*parts, "too_late").agg(F.sum("rows").alias("rows"), F.count_if("new").alias("new_claims"))
             counts.publish(totals, name)

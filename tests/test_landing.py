@@ -2,6 +2,7 @@
 
 import uuid
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from civicledger import schemas
@@ -63,3 +64,24 @@ def test_landed_files_are_compressed(spark):
     landing.write_batches(spark.createDataFrame(_roster_rows(), schemas.ROSTER), path)
     files = landing.scan_batches(spark, path, schemas.ROSTER).inputFiles()
     assert len(files) == 2 and all(f.endswith(".json.gz") for f in files)
+
+
+def test_rows_are_written_without_sorting_them_by_date(spark, monkeypatch):
+    names = ("spark.sql.maxConcurrentOutputFileWriters", "spark.sql.optimizer.plannedWrite.enabled")
+    settings = lambda: tuple(spark.conf.get(n) for n in names)
+    write, seen, before = DataFrameWriter.json, [], settings()
+
+    def note(writer, *args, **options):
+        seen.append(settings())
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "json", note)
+    path = job_folder(spark, "test-landing", uuid.uuid4().hex)
+    # Made-up rows in one task, of more dates than it writes side by side.
+    days = spark.range(0, 2 * landing.OPEN_DATES * 3, 1, 1).select(
+        F.col("id").cast("string").alias("id"), F.lit("2025").alias("year"),
+        *(F.lpad((x + 1).cast("int").cast("string"), 2, "0").alias(n) for n, x in (("month", F.col("id") % 8), ("day", F.floor(F.col("id") / 8) % 8))),
+    )
+    landing.write_batches(days, path)
+    assert seen == [(str(landing.OPEN_DATES), "false")] and settings() == before
+    assert sorted(map(tuple, landing.scan_batches(spark, path, days.schema).collect())) == sorted(map(tuple, days.collect()))
