@@ -105,7 +105,7 @@ def claims_with_deputies(
         store["waiting"].publish(judged.where("outcome is null"), name)
         store["decided"].publish(judged.where("outcome is not null"), name)
 
-    run_feed(feed, store["decided"], checkpoint, update)
+    run_feed(feed, store["decided"], checkpoint, update, [claims, roster])
     return store["decided"].everything()
 
 
@@ -164,7 +164,7 @@ def late_batches(
         finally:
             per_claim.unpersist()
 
-    run_feed(feed, counts, checkpoint, update)
+    run_feed(feed, counts, checkpoint, update, [source])
     return counts.everything().groupBy(*parts, "too_late").agg(F.sum("rows").alias("rows"), F.sum("new_claims").alias("new_claims"))
 
 

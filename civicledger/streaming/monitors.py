@@ -30,8 +30,9 @@ from civicledger import schemas
 from civicledger.operators.dedup import ascending_nulls_last, first_per_key
 from civicledger.plans import snapshots
 from civicledger.plans.gold import TOTAL
+from civicledger.session import setting
 from civicledger.sources.history_store import HistoryStore
-
+from civicledger.sources.inputs import PARTITION_BYTES, sized_shuffles
 
 FIRST_SEEN = T.StructType(
     [
@@ -127,7 +128,8 @@ def run_stateful_stream(
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Run ``update(epoch, batch)`` on every micro-batch of claims landed so far, then stop."""
-    run_feed(landed_feed(spark, source, schemas.CLAIMS, max_files_per_trigger), store, checkpoint, update)
+    feed = landed_feed(spark, source, schemas.CLAIMS, max_files_per_trigger)
+    run_feed(feed, store, checkpoint, update, [source])
 
 
 def landed_feed(
@@ -141,26 +143,33 @@ def landed_feed(
 
 
 def run_feed(
-    feed: DataFrame, store: HistoryStore, checkpoint: str, update: Callable[[int, DataFrame], None]
+    feed: DataFrame, store: HistoryStore, checkpoint: str, update: Callable[[int, DataFrame], None], sources: list[str]
 ) -> None:
-    """Run ``update(epoch, batch)`` on every micro-batch that ``feed`` has now, then stop."""
+    """Run ``update(epoch, batch)`` on every micro-batch that ``feed`` has now, then stop.
+
+    ``sources`` are the landing folders behind the feed.
+    """
     _pair_state_with_checkpoint(feed.sparkSession, store.root, checkpoint)
 
     def process(batch: DataFrame, epoch: int) -> None:
         # The update reads its micro-batch several times; parse the files once.
         batch = batch.persist()
         try:
-            update(epoch, batch)
+            # The stream has a session of its own; plans that start from stored state run in the store's.
+            with sized_shuffles(batch.sparkSession, sources), sized_shuffles(store.spark, sources):
+                update(epoch, batch)
         finally:
             batch.unpersist()
 
-    query = (
-        feed.writeStream.foreachBatch(process)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    # Updates sort rows in the task that read them, so a task must not read more than it can sort in memory.
+    with setting(feed.sparkSession, "spark.sql.files.maxPartitionBytes", PARTITION_BYTES):
+        query = (
+            feed.writeStream.foreachBatch(process)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
 
 
 def fold_first_seen(state: DataFrame | None, batch: DataFrame) -> DataFrame:

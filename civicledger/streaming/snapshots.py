@@ -81,7 +81,7 @@ def run_fold_stream(
     stream = reader.json(source)
 
     def process(batch: DataFrame, _epoch: int) -> None:
-        with sized_shuffles(batch.sparkSession, [source]):
+        with sized_shuffles(batch.sparkSession, [source]), sized_shuffles(spark, [source]):
             apply_batch(batch, lambda: spark.read.schema(schema).json(source), store, fold, initial)
 
     query = (
