@@ -25,7 +25,7 @@ from civicledger.plans import gold, snapshots
 from civicledger.session import dataset_folder, use_utc
 from civicledger.sources import tables
 from civicledger.sources.history_store import HistoryStore
-from civicledger.sources.inputs import input_mark
+from civicledger.sources.inputs import input_mark, sized_shuffles
 
 _SUM, _LONG, _TEXT = T.DecimalType(28, 2), T.LongType(), T.StringType()
 
@@ -154,8 +154,11 @@ def gold_upkeep(spark: SparkSession, root: str) -> DataFrame:
     """
     use_utc(spark)
     names = ("roster_batches", "claim_batches", "deputy_history")
-    folder = dataset_folder(spark, root, "gold_upkeep", input_mark(spark, [tables.table_path(root, n) for n in names]))
+    paths = [tables.table_path(root, n) for n in names]
+    folder = dataset_folder(spark, root, "gold_upkeep", input_mark(spark, paths))
     landed = [tables.read_table(spark, root, n) for n in names[:2]]
     dates = landed[0].select(snapshots.batch_date(landed[0]).alias("d")).union(landed[1].select(snapshots.batch_date(landed[1])))
     days = [r.d for r in dates.distinct().collect()]
-    return apply_dates(spark, snapshots.stored_claim_history(spark, root), snapshots.stored_deputy_history(spark, root), days, folder)
+    claims, deputies = snapshots.stored_claim_history(spark, root), snapshots.stored_deputy_history(spark, root)
+    with sized_shuffles(spark, paths):
+        return apply_dates(spark, claims, deputies, days, folder)

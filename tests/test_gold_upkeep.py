@@ -5,6 +5,7 @@ import pytest
 from civicledger.operators import scd2
 from civicledger.plans import gold_upkeep, layers, snapshots
 from civicledger.session import run_folder
+from civicledger.sources import inputs
 from tests.conftest import data_dir
 from tests.support import assert_same_rows
 
@@ -32,3 +33,12 @@ def test_dates_in_several_runs_give_the_same_log(spark, small):
         so_far = [scd2.history_as_of(h, then[0]) for h in (claims, deputies)]
         found = gold_upkeep.apply_dates(spark, *so_far, days[:n], folder)
     assert rows(found) == rows(log)
+
+
+def test_changes_are_shuffled_into_more_partitions_for_more_bytes(spark, tiny, monkeypatch):
+    name, seen = "spark.sql.shuffle.partitions", []
+    before = int(spark.conf.get(name))
+    monkeypatch.setattr(inputs, "PARTITION_BYTES", 1 << 10)
+    monkeypatch.setattr(gold_upkeep, "apply_dates", lambda *args: seen.append(int(spark.conf.get(name))))
+    gold_upkeep.gold_upkeep(spark, tiny)
+    assert seen[0] > before == int(spark.conf.get(name))
