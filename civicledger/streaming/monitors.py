@@ -69,6 +69,9 @@ OPEN_DATE_KEYS = T.StructType(
 
 LATEST_CLAIMS = T.StructType(schemas.CLAIMS.fields + [T.StructField("id", T.StringType())])
 
+# Columns that counting claims takes.
+COUNTED = [*schemas.CLAIM_KEY_FIELDS, *schemas.DATE_PARTS]
+
 CLAIM_REST = [
     c
     for c in schemas.names(schemas.CLAIMS)
@@ -126,10 +129,14 @@ def run_stateful_stream(
     checkpoint: str,
     update: Callable[[int, DataFrame], None],
     max_files_per_trigger: int | None = None,
+    columns: list[str] | None = None,
 ) -> None:
-    """Run ``update(epoch, batch)`` on every micro-batch of claims landed so far, then stop."""
+    """Run ``update(epoch, batch)`` on every micro-batch of claims landed so far, then stop.
+
+    ``columns`` are those that the update reads (default: all).
+    """
     feed = landed_feed(spark, source, schemas.CLAIMS, max_files_per_trigger)
-    run_feed(feed, store, checkpoint, update, [source])
+    run_feed(feed.select(*(columns or ["*"])), store, checkpoint, update, [source])
 
 
 def landed_feed(
@@ -233,7 +240,7 @@ def first_seen_claims(
             _check_order(None if newest is None else newest.isoformat(), batch)
         store.publish(fold_first_seen(state, batch), name)
 
-    run_stateful_stream(spark, source, store, checkpoint, update, max_files_per_trigger)
+    run_stateful_stream(spark, source, store, checkpoint, update, max_files_per_trigger, COUNTED)
     return store.latest()
 
 
