@@ -326,7 +326,7 @@ def daily_landing_counts(
         keys_store.publish(new_keys, name)
         counts_store.publish(new_counts, name)
 
-    run_stateful_stream(spark, source, counts_store, checkpoint, update, max_files_per_trigger)
+    run_stateful_stream(spark, source, counts_store, checkpoint, update, max_files_per_trigger, COUNTED)
     return counts_store.latest()
 
 
