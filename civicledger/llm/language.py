@@ -57,6 +57,8 @@ def _scripts_by_code() -> np.ndarray:
 
 
 _SCRIPT = _scripts_by_code()
+# The same for single bytes; those of longer characters have no script of their own.
+_SCRIPT_OF_BYTE = np.append(_SCRIPT[:0x80], np.full(0x80, -1, np.int8))
 
 
 class LanguageModel(NamedTuple):
@@ -68,23 +70,22 @@ class LanguageModel(NamedTuple):
 def word_scripts(block: TextBlock, words: Words) -> np.ndarray:
     """The script of each word's first letter as an index of ``SCRIPT_NAMES``; -1 for words without letters."""
     data = block.data
-    lead = np.flatnonzero((data & 0xC0) != 0x80)
-    first = data[lead].astype(np.int64)
-    code = first.copy()
-    size = 1 + (first >= 0xC0) + (first >= 0xE0) + (first >= 0xF0)
+    script = _SCRIPT_OF_BYTE[data]
+    lead = np.flatnonzero(data >= 0xC0)
+    first = data[lead].astype(np.int32)
+    size = 2 + (first >= 0xE0) + (first >= 0xF0)
     for n in (2, 3, 4):
         at = np.flatnonzero(size == n)
-        value = first[at] & (0x7F >> n)
+        code = first[at] & (0x7F >> n)
         for k in range(1, n):
-            value = value << 6 | data[lead[at] + k] & 0x3F
-        code[at] = value
-    script = _SCRIPT[code]
+            code = code << 6 | data[lead[at] + k] & 0x3F
+        script[lead[at]] = _SCRIPT[code]
     letters = np.flatnonzero(script >= 0)
     found = np.full(len(words.starts), -1)
     if len(letters):
-        at = np.searchsorted(lead[letters], words.starts)
+        at = np.searchsorted(letters, words.starts)
         inside = at < len(letters)
-        inside[inside] = lead[letters[at[inside]]] < words.ends[inside]
+        inside[inside] = letters[at[inside]] < words.ends[inside]
         found[inside] = script[letters[at[inside]]]
     return found
 
@@ -93,8 +94,12 @@ def trigrams(data: np.ndarray) -> np.ndarray:
     """A bucket for the trigram that ends at each byte, in lower case, with one kind of white space."""
     folded = np.concatenate([[0x20, 0x20], LOWER[data]]).astype(np.uint32)
     folded[folded <= 0x20] = 0x20
-    mixed = (folded[:-2] << 16 | folded[1:-1] << 8 | folded[2:]) * np.uint32(0x9E3779B1)
-    return mixed >> np.uint32(32 - GRAM_BITS)
+    mixed = folded[:-2] << 16
+    mixed |= folded[1:-1] << 8
+    mixed |= folded[2:]
+    mixed *= np.uint32(0x9E3779B1)
+    mixed >>= np.uint32(32 - GRAM_BITS)
+    return mixed
 
 
 def sample_examples(labelled: DataFrame, per_language: int) -> DataFrame:
@@ -150,14 +155,13 @@ def train(examples: DataFrame, per_language: int = EXAMPLES_PER_LANGUAGE) -> Lan
     return LanguageModel(languages, grams.astype(np.float32), share >= MIN_SCRIPT_SHARE)
 
 
-def word_scores(block: TextBlock, words: Words, model: LanguageModel) -> np.ndarray:
-    """(word, language) log probabilities, relative to the best; words without letters fit every language."""
+def word_scores(block: TextBlock, words: Words, script: np.ndarray, model: LanguageModel) -> np.ndarray:
+    """(word, language) log probabilities, relative to the best; words without letters (``script`` -1) fit every language."""
     bucket = trigrams(block.data)
     spans = np.stack([words.starts, words.ends], axis=1).ravel()
     scores = np.empty((len(words.starts), len(model.languages)), np.float32)
     for i, table in enumerate(model.grams):
         scores[:, i] = np.add.reduceat(np.append(table[bucket], np.float32(0)), spans)[::2]
-    script = word_scripts(block, words)
     known = model.scripts[:, np.maximum(script, 0)].T
     narrowed = known.any(axis=1) & (script >= 0)
     scores[narrowed[:, None] & ~known] = -1e6
@@ -208,21 +212,27 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENA
 
 
 def _identified(rows: DataFrame, model: LanguageModel, penalty: float) -> DataFrame:
-    """The first column of ``rows``, whatever it holds, with the language of the text in the second."""
-    key = rows.schema[0]
+    """The first column of ``rows``, whatever it holds, with the language of the text.
+
+    The text is the second column or, if there is none, the field ``text`` of the
+    first: a batch then holds each text once.
+    """
+    key, inside = rows.schema[0], len(rows.columns) == 1
     names = np.array([*model.languages, UNKNOWN], object)
     shared = rows.sparkSession.sparkContext.broadcast(model)  # of fixed size per language
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            for block in text_blocks(batch.column(1), BLOCK_BYTES):
+            text = batch.column(0).field("text") if inside else batch.column(1)
+            for block in text_blocks(text, BLOCK_BYTES):
                 n, width = len(block.offsets) - 1, len(model.languages)
                 words = split_words(block)
-                lettered = word_scripts(block, words) >= 0
+                script = word_scripts(block, words)
+                lettered = script >= 0
                 has = np.bincount(words.row[lettered], minlength=n) > 0
                 if width and len(words.row):
-                    labels = best_labels(word_scores(block, words, model), words.row, n, penalty)
+                    labels = best_labels(word_scores(block, words, script, model), words.row, n, penalty)
                 else:
                     labels = np.zeros(len(words.row), np.int16)
                 amount = np.bincount(words.row * max(width, 1) + labels, (words.ends - words.starts) * lettered, n * max(width, 1)).reshape(n, -1)
@@ -262,6 +272,6 @@ def language_report(docs: DataFrame) -> DataFrame:
 
 def in_known_language(docs: DataFrame, min_score: float = 0.25) -> DataFrame:
     """Documents with text in a language of the corpus, with all their columns; those without, or scattered over many, go."""
-    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("_row"), "text")
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("_row"))
     found = _identified(rows, train(docs), SWITCH_PENALTY)
     return found.where((F.col("language") != UNKNOWN) & (F.col("score") >= min_score)).select("_row.*")

@@ -4,14 +4,18 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from civicledger.llm import bpe, language, lines, likelihood, mixing, ngram_join, substrings, tokens
 from civicledger.llm.ngram_join import Similarity, similar_groups, without_near_copies
+from civicledger.llm.words import split_words, text_blocks
+from tests.test_plans import plan_of
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, node long, word string"
 SYLLABLES = ["ta", "ri", "mo", "len", "qu", "ost", "é", "sha", "und", "ip"]
@@ -219,6 +223,22 @@ def test_every_letter_of_a_long_unseen_word_counts(spark, docs, tokenizer):
     assert whole == pytest.approx(2 * half, rel=0.1)
 
 
+def test_languages_are_found_in_little_memory(spark):
+    column = pa.array(["some words über всё"] * 50_000)
+    block = next(text_blocks(column))
+    words = split_words(block)
+    tracemalloc.start()
+    try:
+        language.word_scripts(block, words)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 30 * len(block.data)
+    docs = spark.createDataFrame([(1, "ta ri mo", "aa")], "doc_id long, text string, lang string")
+    # Python gets each text once, within its row.
+    assert re.search(r"AS _row#\d+\]", plan_of(language.in_known_language(docs)))
+
+
 def test_letters_decide_whether_a_text_has_a_language(spark):
     model = language.train(spark.createDataFrame([("ta ri mo", "aa")] * 5, "text string, lang string"))
     texts = {"\u0661\u0662\u0663": False, "\u0967 \u0968": False, "\u0e51": False, "12 _ \u20ac": False, "\u02b0": True, "\u0e01": True, "\U0001d400": True, "1a": True}
