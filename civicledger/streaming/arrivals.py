@@ -65,11 +65,12 @@ def claims_with_deputies(
     }
     claim_rows = landed_feed(spark, claims, schemas.CLAIMS, max_files_per_trigger)
     roster_rows = landed_feed(spark, roster, schemas.ROSTER, max_files_per_trigger)
+    # Every batch sends all claims again, so ids are most of what is shuffled: as bytes they take half of their text.
     feed = claim_rows.select(
-        F.lit("claims").alias("feed"), snapshots.claim_id().alias("id"), "idDeputado", _landed_on(claim_rows).alias("landed")
+        F.lit("claims").alias("feed"), F.unhex(snapshots.claim_id()).alias("id"), "idDeputado", _landed_on(claim_rows).alias("landed")
     ).unionByName(
         roster_rows.select(
-            F.lit("roster").alias("feed"), F.lit(None).cast("string").alias("id"), F.col("id").alias("idDeputado"), _landed_on(roster_rows).alias("landed")
+            F.lit("roster").alias("feed"), F.lit(None).cast("binary").alias("id"), F.col("id").alias("idDeputado"), _landed_on(roster_rows).alias("landed")
         )
     )
 
@@ -90,14 +91,17 @@ def claims_with_deputies(
         known = store["deputies"].everything(before=name)
         known = known.unionByName(store["deputies"].publish(deputies.join(known, "idDeputado", "left_anti"), name))
         sent = batch.where("feed = 'claims'").groupBy("id").agg(F.min("idDeputado").alias("idDeputado"), F.min("landed").alias("landed"))
-        waiting = store["arrived"].publish(sent.join(store["arrived"].everything(before=name), "id", "left_anti"), name)
+        arrived = store["arrived"].everything(before=name).select(F.unhex("id").alias("id"))
+        new = sent.join(arrived, "id", "left_anti").withColumn("id", F.lower(F.hex("id")))
+        waiting = store["arrived"].publish(new, name)
         if before is not None:
             waiting = waiting.unionByName(store["waiting"].read(before))
 
         limit = F.date_add("landed", DAYS_TO_WAIT)
         both_past = limit < F.lit(min(newest.values())) if len(newest) == 2 else F.lit(False)
         in_time = F.coalesce(F.col("deputy_landed") <= limit, F.lit(False))
-        judged = waiting.join(known, "idDeputado", "left").select(
+        # One row per deputy is small, while one deputy may have many of the claims.
+        judged = waiting.join(F.broadcast(known), "idDeputado", "left").select(
             *CLAIM_ARRIVALS.names,
             F.when(in_time, F.col("deputy_landed")).alias("deputy_landed"),
             F.when(in_time, "matched").when(both_past, "orphan").alias("outcome"),
